@@ -93,6 +93,8 @@ def _rows(rows) -> list[tuple]:
 def _close(a, b, tol: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b, strict=True))
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
     return a == b
