@@ -1,0 +1,109 @@
+"""Churn model: encoding pipeline, boosted trees, scoring and persistence.
+
+The fitted preprocessing (one-hot levels, standardisation constants and the
+missing-value code) is baked into a ``SQLTransformer`` statement, so one
+``PipelineModel`` holds preprocessing and classifier together and reloads with
+``PipelineModel.load`` anywhere on the cluster.  Trees cannot split on NULL,
+so a NULL z-score becomes ``MISSING_CODE``, a value far above any real
+z-score that a tree can isolate with one split.
+
+Fitting is MLlib's distributed gradient boosting: only split statistics and
+trees travel to the driver, never the training rows.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from retentia.operators.encoding import FeatureEncoder, fit_encoder
+
+MISSING_CODE = 1.0e9
+ENCODER_FILE = "encoder.json"
+
+
+def _sql_string(value: str) -> str:
+    """A Spark SQL string literal for any text (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def encoder_statement(encoder: FeatureEncoder, missing_code: float = MISSING_CODE) -> str:
+    """``SELECT *, <encoded columns> FROM __THIS__`` applying a fitted encoder."""
+    def num(v: float) -> str:
+        return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+    exprs = []
+    i = 0
+    for c in encoder.categorical:
+        for lv in encoder.levels[c]:
+            exprs.append(f"coalesce(CAST(`{c}` = {_sql_string(lv)} AS DOUBLE), 0.0) AS `_f{i}`")
+            i += 1
+    for c in encoder.numeric:
+        mean = encoder.means[c]
+        if mean is None:
+            exprs.append(f"{num(missing_code)} AS `_f{i}`")
+        else:
+            z = f"(CAST(`{c}` AS DOUBLE) - {num(mean)}) / {num(encoder.scales[c])}"
+            exprs.append(f"coalesce({z}, {num(missing_code)}) AS `_f{i}`")
+        i += 1
+    return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
+
+
+def churn_estimator(trees: int = 500, depth: int = 5, rate: float = 0.05, subsample: float = 0.8,
+                    colsample: float = 0.8, seed: int = 42, label_col: str = "label") -> GBTClassifier:
+    """Boosted trees with logistic loss; column sampling is per node in MLlib."""
+    return GBTClassifier(
+        labelCol=label_col, featuresCol="features", maxIter=trees, maxDepth=depth, stepSize=rate,
+        subsamplingRate=subsample, featureSubsetStrategy=str(colsample), seed=seed,
+    )
+
+
+def encoding_stages(encoder: FeatureEncoder) -> list:
+    width = len(encoder.names)
+    return [
+        SQLTransformer(statement=encoder_statement(encoder)),
+        VectorAssembler(inputCols=[f"_f{i}" for i in range(width)], outputCol="features"),
+    ]
+
+
+def fit_churn_model(train: DataFrame, label_col: str, categorical: Sequence[str], numeric: Sequence[str],
+                    estimator: Estimator | None = None) -> tuple[PipelineModel, FeatureEncoder]:
+    """Fit the encoder on ``train`` and the classifier on the encoded rows."""
+    encoder = fit_encoder(train, categorical, numeric)
+    est = estimator if estimator is not None else churn_estimator()
+    est = est.copy({est.getParam("labelCol"): "_label"})
+    data = train.withColumn("_label", F.col(label_col).cast("double"))
+    model = Pipeline(stages=[*encoding_stages(encoder), est]).fit(data)
+    return model, encoder
+
+
+def predict_churn(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("user_id",)) -> DataFrame:
+    """``keep`` columns plus ``churn_proba``, the model's probability of class 1."""
+    scored = model.transform(df)
+    return scored.select(*keep, vector_to_array(F.col("probability")).getItem(1).alias("churn_proba"))
+
+
+def encoded_features(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The model's own encoded input rows, as ``features`` arrays."""
+    prep = PipelineModel(stages=model.stages[:-1])
+    return prep.transform(df).select(*keep, vector_to_array(F.col("features")).alias("features"))
+
+
+def save_churn_model(spark: SparkSession, model: PipelineModel, encoder: FeatureEncoder, path: str) -> None:
+    """Store pipeline and encoder description together under ``path``."""
+    model.write().overwrite().save(f"{path}/pipeline")
+    spark.createDataFrame([(json.dumps(encoder.to_dict()),)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(f"{path}/{ENCODER_FILE}")
+
+
+def load_churn_model(spark: SparkSession, path: str) -> tuple[PipelineModel, FeatureEncoder]:
+    model = PipelineModel.load(f"{path}/pipeline")
+    text = spark.read.text(f"{path}/{ENCODER_FILE}").first()["value"]
+    return model, FeatureEncoder.from_dict(json.loads(text))
