@@ -61,7 +61,7 @@ def churn_estimator(trees: int = 500, depth: int = 5, rate: float = 0.05, subsam
     """Boosted trees with logistic loss; column sampling is per node in MLlib."""
     return GBTClassifier(
         labelCol=label_col, featuresCol="features", maxIter=trees, maxDepth=depth, stepSize=rate,
-        subsamplingRate=subsample, featureSubsetStrategy=str(colsample), seed=seed,
+        subsamplingRate=subsample, featureSubsetStrategy=str(colsample), seed=seed, maxMemoryInMB=1024,
     )
 
 

@@ -19,8 +19,9 @@ EVENT_PAYLOAD = ["user_id", "event_time", "channel", "event_type", "event_value"
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
-    """One row per ``user_id``; rows sharing a ``user_id`` are copies."""
-    return users.dropDuplicates(["user_id"])
+    """One row per ``user_id``; rows sharing a ``user_id`` are copies, so a hash
+    aggregation over all columns collapses them."""
+    return users.distinct()
 
 
 def dedup_events(events: DataFrame) -> DataFrame:

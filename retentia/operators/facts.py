@@ -9,7 +9,9 @@ partial row per task to the second exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retentia.functions.dates import day
@@ -32,19 +34,31 @@ def dim_users(users: DataFrame) -> DataFrame:
     )
 
 
-def usable_events(events: DataFrame) -> DataFrame:
+def type_code(event_type: Column, types: Sequence[str] = EVENT_TYPES) -> Column:
+    """Position of the exact stored type in ``types``; -1 for any other type, NULL for NULL."""
+    code = F.lit(-1)
+    for i in reversed(range(len(types))):
+        code = F.when(event_type == F.lit(types[i]), F.lit(i)).otherwise(code)
+    return F.when(event_type.isNotNull(), code).cast("int")
+
+
+def usable_events(events: DataFrame, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Events with a user and a time, one row per ``event_id``, with their calendar day.
 
     Rows without a user or a time are dropped first; of the remaining copies
-    of an event, the payload of the earliest arrival is kept.
+    of an event, the payload of the earliest arrival is kept.  The type is
+    carried as ``type_code`` (see ``type_code``), so the deduplication is a
+    hash aggregation over fixed-width values rather than a sort.
     """
-    payload = ["user_id", "event_time", "event_type", "event_value"]
-    first = F.min_by(F.struct(*[F.col(c) for c in payload]), F.col("ingested_at"))
+    def first(c: Column) -> Column:
+        return F.min_by(c, F.col("ingested_at"))
+
     return (
         events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .select("event_id", "user_id", "event_time", "event_value", "ingested_at",
+                type_code(F.col("event_type"), types).alias("type_code"))
         .groupBy("event_id")
-        .agg(first.alias("p"))
-        .select("event_id", *[F.col(f"p.{c}").alias(c) for c in payload])
+        .agg(*[first(F.col(c)).alias(c) for c in ["user_id", "event_time", "type_code", "event_value"]])
         .withColumn("day", day(F.col("event_time")))
     )
 
@@ -55,10 +69,7 @@ def user_day_activity(events: DataFrame) -> DataFrame:
     The two extra columns let the snapshot and the churn rule reuse this one
     aggregate instead of scanning the events again.
     """
-    counts = [
-        F.count_if(F.col("event_type") == t).alias(name)
-        for t, name in zip(EVENT_TYPES, EVENT_COUNT_COLUMNS, strict=True)
-    ]
+    counts = [F.count_if(F.col("type_code") == i).alias(name) for i, name in enumerate(EVENT_COUNT_COLUMNS)]
     return usable_events(events).groupBy("user_id", "day").agg(
         *counts,
         F.sum("event_value").alias("engagement_score"),

@@ -22,22 +22,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-# Rows per range that one window task sorts; ranges are capped at MAX_RANGES.
+# Rows per range that one window task sorts; candidate range boundaries are the
+# 1/MAX_RANGES quantiles, so there are at most MAX_RANGES ranges.
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
+MAX_RANGES = 1024
 
 RISK_LABELS = ["Very Low", "Low", "Medium", "High", "Very High"]
 
 
-def _range_column(df: DataFrame, order_col: str, n_rows: int, rows_per_range: int) -> tuple[DataFrame, str]:
-    """Add ``_range``, a non-decreasing function of ``order_col`` with about ``rows_per_range`` rows each."""
+def _range_column(df: DataFrame, order_col: str, rows_per_range: int) -> tuple[DataFrame, str]:
+    """Add ``_range``, a non-decreasing function of ``order_col`` with about ``rows_per_range`` rows each.
+
+    One job counts the rows and sketches the candidate boundaries together.
+    """
+    fractions = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(F.col(order_col).cast("double"), fractions, 20 * MAX_RANGES).alias("b"),
+    ).first()
+    n_rows = row["n"]
     n_ranges = min(MAX_RANGES, max(1, math.ceil(n_rows / rows_per_range)))
-    if n_ranges == 1:
+    if n_ranges == 1 or not row["b"]:
         return df.withColumn("_range", F.lit(0.0)), "_range"
-    fractions = [i / n_ranges for i in range(1, n_ranges)]
-    accuracy = max(10_000, 20 * n_ranges)
-    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, accuracy).alias("b")).first()
-    bounds = sorted({float(b) for b in (row["b"] or []) if b is not None and not math.isnan(b)})
+    step = MAX_RANGES // n_ranges
+    picked = [row["b"][i * step - 1] for i in range(1, n_ranges)]
+    bounds = sorted({float(b) for b in picked if b is not None and not math.isnan(b)})
     if not bounds:
         return df.withColumn("_range", F.lit(0.0)), "_range"
     splits = [-math.inf, *bounds, math.inf]
@@ -60,8 +69,7 @@ def running_sums(
     (group, range) reaches the driver, at most ``MAX_RANGES`` per group.
     """
     group_cols = list(group_cols)
-    n_rows = df.count()
-    ranged, rcol = _range_column(df, order_cols[0], n_rows, rows_per_range)
+    ranged, rcol = _range_column(df, order_cols[0], rows_per_range)
     keys = [*group_cols, rcol]
     totals_rows = ranged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sum_cols]).collect()
 
@@ -106,14 +114,14 @@ def _cast_offset(value, dtype):
     return value
 
 
-def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int]) -> dict[int, float]:
-    """Exact values at 0-based ``ranks`` of the non-NULL ``col`` sorted ascending.
-
-    Equal values are counted once with their multiplicity first, so a value
-    held by a third of all rows is one row of the ranking.
-    """
+def _value_counts(df: DataFrame, col: str) -> tuple[DataFrame, int]:
+    """Distinct non-NULL values with multiplicity ``n`` and inclusive running count ``cum_n``."""
     counted = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    ranked, _ = running_sums(counted, [col], ["n"])
+    ranked, totals = running_sums(counted, [col], ["n"])
+    return ranked, int(totals.get((), {}).get("n", 0))
+
+
+def _pick(ranked: DataFrame, col: str, ranks: Sequence[int]) -> dict[int, float]:
     wanted = F.array(*[F.lit(int(r)) for r in ranks])
     hit = F.exists(wanted, lambda r: (r >= F.col("cum_n") - F.col("n")) & (r < F.col("cum_n")))
     rows = ranked.where(hit).select(col, "n", "cum_n").collect()
@@ -125,23 +133,32 @@ def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int]) -> dict[int,
     return out
 
 
+def values_at_ranks(df: DataFrame, col: str, ranks: Sequence[int]) -> dict[int, float]:
+    """Exact values at 0-based ``ranks`` of the non-NULL ``col`` sorted ascending.
+
+    Equal values are counted once with their multiplicity first, so a value
+    held by a third of all rows is one row of the ranking.
+    """
+    ranked, _ = _value_counts(df, col)
+    return _pick(ranked, col, ranks)
+
+
 def quantile_edges(df: DataFrame, col: str, q: int = 5) -> list[float]:
     """Edges ``i = 1..q-1`` at positions ``(n - 1) i / q`` of the sorted non-NULL values.
 
     Fractional positions interpolate linearly between neighbours.  Empty input
     gives no edges.
     """
-    n = df.where(F.col(col).isNotNull()).count()
+    ranked, n = _value_counts(df, col)
     if n == 0:
         return []
-    positions = [(n - 1) * i / q for i in range(1, q)]
-    needed = sorted({math.floor(p) for p in positions} | {min(n - 1, math.floor(p) + 1) for p in positions})
-    vals = values_at_ranks(df, col, needed)
+    lows = [((n - 1) * i) // q for i in range(1, q)]
+    fracs = [((n - 1) * i) % q / q for i in range(1, q)]
+    needed = sorted(set(lows) | {min(n - 1, lo + 1) for lo in lows})
+    vals = _pick(ranked, col, needed)
     edges = []
-    for p in positions:
-        lo = math.floor(p)
+    for frac, lo in zip(fracs, lows, strict=True):
         hi = min(n - 1, lo + 1)
-        frac = p - lo
         v_lo, v_hi = vals[lo], vals[hi]
         edges.append(v_lo if frac == 0 or v_lo == v_hi else v_lo + (v_hi - v_lo) * frac)
     return edges

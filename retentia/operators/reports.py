@@ -98,9 +98,9 @@ def funnel(events: DataFrame, as_of: DateLike, stages: Sequence[str] = FUNNEL_ST
     active user is pre-aggregated in every task), then one global aggregate
     gives every measure.
     """
-    ev = usable_events(events.where(F.col("event_time") < midnight_lit(as_of)))
+    ev = usable_events(events.where(F.col("event_time") < midnight_lit(as_of)), list(stages))
     per_user = ev.groupBy("user_id").agg(*[
-        F.count_if(F.col("event_type") == s).alias(f"n{i}") for i, s in enumerate(stages)
+        F.count_if(F.col("type_code") == i).alias(f"n{i}") for i in range(len(stages))
     ])
     aggs = []
     for i in range(len(stages)):

@@ -47,6 +47,11 @@ DEFAULT_SETTINGS = ModelSettings()
 JOB_SETTINGS = ModelSettings(churn_trees=20, forest_trees=200, forest_depth=6)
 
 
+def fit_input(df: DataFrame) -> DataFrame:
+    """Materialise a frame that an iterative fit scans many times, over at least one file per core."""
+    return materialize(df, min_partitions=df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _estimator(settings: ModelSettings):
     return churn.churn_estimator(trees=settings.churn_trees, depth=settings.churn_depth,
                                  rate=settings.churn_rate, seed=settings.seed)
@@ -58,7 +63,7 @@ def train_and_evaluate(labelled: DataFrame, label_col: str, settings: ModelSetti
 
     Returns model, encoder, the split frame and the one-row metrics frame.
     """
-    split = materialize(ranking.stratified_split(labelled, label_col, "user_id", 0.2, settings.seed))
+    split = fit_input(ranking.stratified_split(labelled, label_col, "user_id", 0.2, settings.seed))
     train = split.where(F.col("split") == "train")
     model, encoder = churn.fit_churn_model(train, label_col, CATEGORICAL_FEATURES, NUMERIC_FEATURES,
                                            _estimator(settings))
@@ -168,7 +173,7 @@ def _uplift(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTIN
         frame, CATEGORICAL_FEATURES, UPLIFT_NUMERIC_FEATURES, folds=2, seed=settings.seed,
         propensity=uplift.propensity_estimator(settings.forest_trees, settings.forest_depth, settings.seed),
         outcome=uplift.outcome_estimator(settings.forest_trees, settings.forest_depth, settings.seed),
-        materialize=materialize,
+        materialize=fit_input,
     )
 
 

@@ -9,6 +9,8 @@ output (see ``retentia.plans.models``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,14 +29,20 @@ from retentia.sources.tables import read_source
 from retentia.sources.workspace import shared_dir
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, min_partitions: int = 0) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back, cutting its lineage.
 
     Used before a frame is scanned by several jobs (ranking passes, model
-    fits), so the raw tables are not re-aggregated for each pass.
+    fits), so the raw tables are not re-aggregated for each pass; the scan
+    also gives the optimizer exact sizes.  ``min_partitions`` spreads a small
+    frame over at least that many files, so iterative fits use every core.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/retentia/materialized/{uuid.uuid4().hex}"
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def standin_scores(snapshot: DataFrame) -> DataFrame:
