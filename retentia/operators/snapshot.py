@@ -2,8 +2,8 @@
 
 A snapshot at date S describes each customer using only rows before S
 (``bounded=True``): a trailing window is ``[S - n, S)``.  ``bounded=False``
-reproduces the original warehouse query, whose windows have no upper bound and
-whose recency columns use the whole history.
+keeps the windows open-ended (no upper bound) and takes the recency columns
+over the whole history, as a view over the full tables does.
 
 All per-user aggregates are computed *before* the joins with the user
 dimension, so a join can never multiply rows, and each aggregate leaves Spark

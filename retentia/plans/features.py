@@ -142,7 +142,7 @@ def customer_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_snapshot_open_window(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot as the original warehouse query computes it: windows with no upper bound."""
+    """The snapshot with open-ended windows: rows on or after the snapshot date count too."""
     return build_snapshot(spark, root, bounded=False)
 
 

@@ -8,9 +8,9 @@ workspace of that folder: the saved churn model, the published
 frames they are fitted on are written to the shared folder first, so a lost
 executor only costs the recomputation of its partitions.
 
-Tree counts: the library defaults follow the original application (500
-boosted trees; 200 trees per forest).  The registered jobs pass
-``JOB_SETTINGS``, sized so a nightly run stays interactive on one machine.
+Tree counts: the library defaults are 500 boosted trees and 200 trees per
+forest.  The registered jobs pass ``JOB_SETTINGS`` (fewer boosted trees), sized
+so a nightly run stays interactive on one machine.
 """
 
 from __future__ import annotations
