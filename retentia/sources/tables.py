@@ -19,6 +19,8 @@ from retentia.sources import schemas
 
 # Text layout of exported CSV timestamps: microseconds are kept.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Marker of NULL in exported CSV, so an empty string stays an empty string.
+CSV_NULL = "\\N"
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -56,8 +58,8 @@ def write_csv(df: DataFrame, path: str, last: Sequence[str] = ()) -> None:
     """Export ``df`` as CSV files with a header row and no index column.
 
     Columns named in ``last`` are moved to the end, as landed exports do for
-    the signup date.  White space is kept byte for byte and NULL is written as
-    an empty unquoted field, distinct from a quoted empty string.
+    the signup date.  White space is kept byte for byte; NULL is written as
+    ``\\N`` and an empty string as ``""``, so the two stay apart.
     """
     order = [c for c in df.columns if c not in last] + [c for c in last if c in df.columns]
     (
@@ -67,6 +69,7 @@ def write_csv(df: DataFrame, path: str, last: Sequence[str] = ()) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 
@@ -82,6 +85,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
     by_lower = {c.lower(): c for c in raw.columns}
