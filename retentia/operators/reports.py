@@ -46,26 +46,36 @@ def expected_saves(high_risk: Column, selected_rates: DataFrame, selected: float
     return chosen.agg(F.when(F.count(F.lit(1)) == 1, F.max("rate")).otherwise(F.lit(0.0)).alias("pct"))
 
 
-def kpi_measures(users: DataFrame, scored: DataFrame, rates: DataFrame, selected_rate: float | None = 0.10) -> DataFrame:
-    """One row: customers, average risk, high-risk customers, 90-day revenue, expected saves, average uplift.
+def kpi_measures(users: DataFrame, scored: DataFrame, rates: DataFrame, selected_rate: float | None = 0.10,
+                 by: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+    """Customers, average risk, high-risk customers, 90-day revenue, expected saves, average uplift.
 
     ``scored`` has one row per user with ``churn_proba``, ``risk_bucket``,
-    ``rev90`` and ``uplift``.  Single-row aggregates are combined on a
-    constant key.
+    ``rev90`` and ``uplift``.  ``by`` and ``where`` play the part of dashboard
+    filters: without them ``customers`` counts every distinct user in
+    ``users``; with them it counts the distinct users of each filtered group.
+    Single-row aggregates are combined on a constant key.
     """
-    customers = users.agg(F.count_distinct("user_id").alias("customers"))
-    main = scored.agg(
+    by = list(by)
+    if where is not None:
+        scored = scored.where(where)
+    measures = [
         F.avg("churn_proba").alias("avg_churn_risk"),
         F.count_if(is_high_risk(F.col("risk_bucket"))).alias("high_risk_customers"),
         F.sum("rev90").alias("revenue_90d"),
         F.avg("uplift").alias("avg_uplift"),
-    )
-    pct = expected_saves(F.col("high_risk_customers"), rates, selected_rate)
+    ]
     k = F.lit(1).alias("_k")
-    joined = (
-        customers.select("*", k).join(main.select("*", k), "_k").join(pct.select("*", k), "_k")
-    )
+    pct = expected_saves(F.col("high_risk_customers"), rates, selected_rate).select("*", k)
+    if by or where is not None:
+        main = scored.groupBy(*by).agg(F.count_distinct("user_id").alias("customers"), *measures)
+        joined = main.select("*", k).join(F.broadcast(pct), "_k")
+    else:
+        customers = users.agg(F.count_distinct("user_id").alias("customers"))
+        main = scored.agg(*measures)
+        joined = customers.select("*", k).join(main.select("*", k), "_k").join(pct, "_k")
     return joined.select(
+        *by,
         F.col("customers").cast("bigint"),
         "avg_churn_risk",
         F.col("high_risk_customers").cast("bigint"),

@@ -62,15 +62,24 @@ def purchase_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Write valid and quarantined events apart; return the quarantine with reasons."""
+    """Write valid and quarantined events apart in one pass; return the quarantine with reasons.
+
+    The tagged events are written once, partitioned by ``status``, so valid
+    rows (``status=valid``) and quarantined rows with their reason
+    (``status=quarantined``) sit in separate folders.
+    """
     users, events = _src(spark, root, "users", "user_events")
     tagged = cleaning.quarantine_events(cleaning.dedup_events(events), users)
+    status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
     ws = Workspace.for_source(spark, root)
-    tagged = ws.publish(tagged, "clean", "events_tagged")
-    ws.publish(tagged.where(F.col("reason").isNull()).drop("reason"), "clean", "events_valid")
-    quarantine = ws.publish(tagged.where(F.col("reason").isNotNull()).select("event_id", "reason"),
-                            "clean", "events_quarantine")
-    return quarantine
+    stored = ws.publish(tagged.withColumn("status", status), "clean", "events_checked", partition_by=("status",))
+    return stored.where(F.col("status") == "quarantined").select("event_id", "reason")
+
+
+def valid_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events that passed validation, as written by ``event_quarantine``."""
+    stored = Workspace.for_source(spark, root).read(spark, "clean", "events_checked")
+    return stored.where(F.col("status") == "valid").drop("status", "reason")
 
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.functions.dates import DateLike
-from retentia.operators import churn, explain, labels, metrics, ranking, snapshot, uplift
+from retentia.operators import churn, cleaning, explain, labels, metrics, ranking, snapshot, uplift
 from retentia.operators import reports as reports_ops
 from retentia.operators.encoding import FeatureEncoder, top_k_by_magnitude
+from retentia.plans import features, io
 from retentia.plans.features import FORECAST_FEATURE_DATE, SNAPSHOT_DATE, _src, build_snapshot
 from retentia.plans.modelprep import training_view, treatment_outcome
 from retentia.plans.reports import global_importance, materialize
@@ -204,8 +205,6 @@ def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_
     """One entry point for a run date: raw load, clean layer, training (first run) or scoring,
     explanations, uplift and every report table.  Each step replaces its own tables, so a
     rerun after a stop resumes by recomputing and replacing; returns a row count per table."""
-    from retentia.plans import features, io
-
     ws = Workspace.for_source(spark, root)
     io.load_raw(spark, root, ws)
     features.feature_refresh(spark, root)
@@ -241,3 +240,18 @@ def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Model monitoring: per risk bucket of the published churn scores, the number of users,
+    the mean predicted probability and the churn rate observed in the labels."""
+    ws = _ensure_churn_model(spark, root)
+    predictions = ws.read(spark, "clean", "predictions")
+    (flags,) = _src(spark, root, "churn_flags")
+    labelled = predictions.join(cleaning.dedup_labels(flags), "user_id", "left")
+    return labelled.groupBy("risk_bucket").agg(
+        F.count("user_id").alias("users"),
+        F.count("is_churn").alias("labelled_users"),
+        F.avg("churn_proba").alias("mean_churn_proba"),
+        F.avg("is_churn").cast("double").alias("observed_churn_rate"),
+    )
