@@ -206,3 +206,40 @@ def _days_to(c: str) -> Column:
 def features_training(snapshot: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach the deduplicated churn label; unlabelled users stay with a NULL label."""
     return snapshot.join(labels.select("user_id", "is_churn"), "user_id", "left")
+
+
+def trailing_activity(user_day: DataFrame, as_of: DateLike, days: int = 30, bounded: bool = True) -> DataFrame:
+    """Per user with a day before ``as_of``: sums of the daily activity fact over ``[as_of - days, as_of)``.
+
+    ``user_day`` has the columns of ``facts.fact_user_day``; totals are NULL
+    when no day falls in the window.
+    """
+    d = date_lit(as_of)
+    rows = user_day.where(F.col("day") < d) if bounded else user_day
+    in_window = F.col("day") >= F.date_sub(d, days)
+    if bounded:
+        in_window = in_window & (F.col("day") < d)
+    sums = [F.sum(F.when(in_window, F.col(src))).alias(dst)
+            for src, dst in zip(EVENT_COUNT_COLUMNS, TRAILING_COLUMNS, strict=True)]
+    return rows.groupBy("user_id").agg(*sums, F.sum(F.when(in_window, F.col("engagement_score"))).alias("eng30"))
+
+
+def revenue_recency(orders_day: DataFrame, as_of: DateLike, days: int = 90, bounded: bool = True) -> DataFrame:
+    """Per buyer: revenue over ``[as_of - days, as_of)`` and the last order day, from the daily order fact."""
+    d = date_lit(as_of)
+    rows = orders_day.where(F.col("day") < d) if bounded else orders_day
+    in_window = F.col("day") >= F.date_sub(d, days)
+    if bounded:
+        in_window = in_window & (F.col("day") < d)
+    return rows.groupBy("user_id").agg(F.sum(F.when(in_window, F.col("revenue"))).alias("rev90"),
+                                       F.max("day").alias("last_order_day"))
+
+
+def activity_span(events: DataFrame, as_of: DateLike, bounded: bool = True) -> DataFrame:
+    """Per user: first and last calendar day with an event (before ``as_of`` when bounded)."""
+    return event_summary(events, as_of, bounded).select("user_id", "first_event_day", "last_event_day")
+
+
+def campaign_exposure(exposures: DataFrame, as_of: DateLike, bounded: bool = True) -> DataFrame:
+    """Per user: exposures (exact repeats once) and discount exposures (before ``as_of`` when bounded)."""
+    return campaign_summary(exposures, as_of, bounded).drop("as_of")

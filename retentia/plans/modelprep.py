@@ -52,6 +52,14 @@ def treatment_outcome(training: DataFrame) -> DataFrame:
     })
 
 
+def causal_frame(training: DataFrame, predictions: DataFrame | None = None) -> DataFrame:
+    """The causal frame, with the published churn score attached when ``predictions`` is given."""
+    frame = treatment_outcome(training)
+    if predictions is not None:
+        frame = frame.join(predictions.select("user_id", "churn_proba"), "user_id", "left")
+    return frame
+
+
 def treatment_outcome_frame(spark: SparkSession, root: str) -> DataFrame:
     """Per labelled user: exposed to any campaign, and retained."""
     return treatment_outcome(training_view(spark, root)).select("user_id", "treatment", "retained")

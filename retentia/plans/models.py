@@ -94,7 +94,7 @@ def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSetti
 def _ensure_churn_model(spark: SparkSession, root: str) -> Workspace:
     ws = Workspace.for_source(spark, root)
     if not ws.exists(spark, f"{ws.model('churn')}/pipeline") or \
-            not ws.exists(spark, ws.table("clean", "churn_holdout_metrics")):
+            not ws.has_table(spark, "clean", "churn_holdout_metrics"):
         churn_train_and_publish(spark, root)
     return ws
 

@@ -5,12 +5,19 @@ A workspace is a folder in the shared location that the cluster names in
 tables, saved models and stream checkpoints survive the loss of any executor.
 When the setting is absent (a local test session) a fresh folder is created
 and registered as the checkpoint directory.
+
+Publishing a table writes a new version folder and then replaces the small
+``_CURRENT`` file that names it.  Replacing a table is therefore a single
+file write, readers always see a complete version, and a DataFrame read from
+an earlier version stays valid after the table is replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,19 +64,51 @@ class Workspace:
         return f"{self.root}/streams/{name}"
 
     def publish(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Replace one stored table and return a scan of what was written."""
-        path = self.table(layer, name)
-        writer = df.write.mode("overwrite")
+        """Replace one stored table with ``df`` and return a scan of the new version."""
+        spark = df.sparkSession
+        base = self.table(layer, name)
+        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return df.sparkSession.read.parquet(path)
+        writer.parquet(f"{base}/{version}")
+        _write_text(spark, f"{base}/_CURRENT", version)
+        return spark.read.parquet(f"{base}/{version}")
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
-        return spark.read.parquet(self.table(layer, name))
+        """Scan the current version of a published table."""
+        base = self.table(layer, name)
+        return spark.read.parquet(f"{base}/{_read_text(spark, f'{base}/_CURRENT')}")
+
+    def has_table(self, spark: SparkSession, layer: str, name: str) -> bool:
+        return self.exists(spark, f"{self.table(layer, name)}/_CURRENT")
 
     def exists(self, spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs, jpath = _fs(spark, path)
         return fs.exists(jpath)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine().strip()
+    finally:
+        stream.close()

@@ -62,10 +62,14 @@ def merge_new_events(stream: DataFrame, target: str, checkpoint: str, available_
         earliest = batch.groupBy("event_id").agg(first.alias("p"), F.min("ingested_at").alias("ingested_at")) \
             .select("event_id", *[F.col(f"p.{c}").alias(c) for c in EVENT_PAYLOAD], "ingested_at")
         new = earliest
-        if _exists(spark, target):
-            seen = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select("event_id")
+        bounds = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        if _exists(spark, target) and bounds[0] is not None:
+            # Only stored ids inside this batch's id range can match; files are
+            # written sorted by id, so the range filter skips most of them.
+            seen = spark.read.parquet(target).where(
+                (F.col("batch_id") < batch_id) & F.col("event_id").between(bounds[0], bounds[1])).select("event_id")
             new = earliest.join(seen, "event_id", "left_anti")
-        _write_batch(new, target, batch_id)
+        _write_batch(new.sortWithinPartitions("event_id"), target, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

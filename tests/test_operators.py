@@ -89,6 +89,24 @@ def test_labels_elapsed_days(tiny):
     assert lab[1][1] == 0
 
 
+def test_fact_level_operators_agree_with_snapshot(tiny):
+    from retentia.operators import facts
+
+    users, events, purchases, exposures = tiny
+    snap = {r.user_id: r for r in snapshot.customer_snapshot(users, events, purchases, exposures,
+                                                             "2024-06-29").collect()}
+    trail = {r.user_id: r for r in snapshot.trailing_activity(facts.fact_user_day(events), "2024-06-29").collect()}
+    assert (trail[1].v30, trail[1].co30, trail[1].eng30) == (1, 1, 3.75)
+    assert trail[3].v30 is None and 4 not in trail
+    rev = {r.user_id: r for r in snapshot.revenue_recency(facts.fact_orders_day(purchases), "2024-06-29").collect()}
+    assert rev[1].rev90 == snap[1].rev90 and rev[2].rev90 is None
+    span = {r.user_id: r for r in snapshot.activity_span(events, "2024-06-29").collect()}
+    assert span[1].first_event_day == dt.date(2024, 5, 29)
+    camp = {r.user_id: (r.campaign_exposures, r.discount_hits)
+            for r in snapshot.campaign_exposure(exposures, "2024-06-29").collect()}
+    assert camp == {1: (2, 1), 2: (1, 0)}
+
+
 def test_backfill_matches_single_dates(tiny):
     users, events, purchases, exposures = tiny
     dates = ["2024-03-01", "2024-06-01", "2024-06-29"]
@@ -160,6 +178,10 @@ def test_binary_metrics_case(spark):
     assert (m.tn, m.fp, m.fn, m.tp) == (2, 0, 1, 1)
     p6 = spark.createDataFrame([(0.5,)], "s double").select(metrics.classify(F.col("s"))).first()[0]
     assert p6 == 1
+    pred = df.withColumn("p", metrics.classify(F.col("score")))
+    assert tuple(metrics.confusion_matrix(pred, "label", "p").first()) == (2, 0, 1, 1)
+    assert metrics.f1(pred, "label", "p").first()[0] == pytest.approx(2 / 3)
+    assert metrics.roc_auc(df, "label", "score").first()[0] == pytest.approx(0.75)
 
 
 def test_binary_metrics_with_ties_match_brute_force(spark):
