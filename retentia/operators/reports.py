@@ -168,3 +168,23 @@ def approx_distinct_users(events: DataFrame, group: Column, name: str, lg_entrie
     return events.groupBy(group.alias(name)).agg(
         F.theta_sketch_estimate(F.theta_sketch_agg(F.col("user_id"), lg_entries)).cast("bigint").alias("_n")
     )
+
+
+def retention_cohorts(users: DataFrame, last_events: DataFrame, as_of: DateLike,
+                      horizons: Sequence[int] = (30, 60, 90)) -> DataFrame:
+    """Weekly signup cohorts: users, and for each horizon N the share of users observable for N
+    days (signed up at least N days before ``as_of``) who still had an event N or more days
+    after signup.  ``last_events`` has one row per user with ``last_event_time`` before ``as_of``.
+    """
+    cutoff = midnight_lit(as_of)
+    joined = users.where(F.col("signup_date").isNotNull()).select("user_id", "signup_date") \
+        .join(last_events.select("user_id", "last_event_time"), "user_id", "left")
+    aggs = [F.count(F.lit(1)).alias("users")]
+    for n in horizons:
+        mark = F.col("signup_date") + F.expr(f"INTERVAL {int(n)} DAYS")
+        eligible = mark <= cutoff
+        kept = eligible & F.coalesce(F.col("last_event_time") >= mark, F.lit(False))
+        aggs.append(F.try_divide(F.count_if(kept).cast("double"),
+                                 F.when(F.count_if(eligible) > 0, F.count_if(eligible).cast("double")))
+                    .alias(f"retained_{n}"))
+    return joined.groupBy(F.to_date(F.date_trunc("week", F.col("signup_date"))).alias("cohort_week")).agg(*aggs)

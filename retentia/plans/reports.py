@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentia.functions.dates import midnight_lit
-from retentia.operators import ranking, reports
+from retentia.operators import ranking, reports, snapshot
+from retentia.operators.cleaning import distinct_users
 from retentia.operators.encoding import (
     FeatureEncoder,
     feature_matrix,
@@ -193,3 +194,10 @@ def approx_risk_quintile_edges(spark: SparkSession, root: str) -> DataFrame:
     return row.select(F.explode(F.arrays_zip(idx.alias("edge_index"), F.col("v").alias("edge"))).alias("z")).select(
         F.col("z.edge_index").cast("int").alias("edge_index"), F.col("z.edge").alias("edge"))
 
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly signup cohorts with the share of users still active 30, 60 and 90 days after signup."""
+    users, events = _src(spark, root, "users", "user_events")
+    last = snapshot.event_summary(events, SNAPSHOT_DATE)
+    return reports.retention_cohorts(distinct_users(users), last, SNAPSHOT_DATE)

@@ -6,7 +6,7 @@ so that an edge lying exactly on a score is found exactly.
 
 from __future__ import annotations
 
-from retentia.plans.features_sql import FEATURES_TRAINING_CTES, SNAPSHOT_CTES
+from retentia.plans.features_sql import FEATURES_TRAINING_CTES, SNAPSHOT_CTES, SNAPSHOT_DATE
 
 RISK_LABELS_SQL_LIST = "['Very Low', 'Low', 'Medium', 'High', 'Very High']"
 
@@ -243,3 +243,24 @@ SELECT CAST(auc_num / (t.p * t.n) AS DOUBLE) AS roc_auc, CAST(ap_num / t.p AS DO
        CAST(tn AS BIGINT) AS tn, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, CAST(tp AS BIGINT) AS tp
 FROM agg, t
 """
+
+RETENTION_COHORTS_SQL = f"""
+WITH {SNAPSHOT_CTES},
+j AS (SELECT u.user_id, u0.signup_date, a.last_event_time
+      FROM (SELECT DISTINCT user_id, signup_date FROM users WHERE signup_date IS NOT NULL) u0
+      JOIN u USING (user_id) LEFT JOIN act a USING (user_id))
+SELECT CAST(date_trunc('week', signup_date) AS DATE) AS cohort_week, CAST(count(*) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE signup_date + INTERVAL 30 DAY <= TIMESTAMP '{SNAPSHOT_DATE}'
+                              AND last_event_time >= signup_date + INTERVAL 30 DAY) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE signup_date + INTERVAL 30 DAY <= TIMESTAMP '{SNAPSHOT_DATE}'), 0)
+         AS retained_30,
+       CAST(count(*) FILTER (WHERE signup_date + INTERVAL 60 DAY <= TIMESTAMP '{SNAPSHOT_DATE}'
+                              AND last_event_time >= signup_date + INTERVAL 60 DAY) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE signup_date + INTERVAL 60 DAY <= TIMESTAMP '{SNAPSHOT_DATE}'), 0)
+         AS retained_60,
+       CAST(count(*) FILTER (WHERE signup_date + INTERVAL 90 DAY <= TIMESTAMP '{SNAPSHOT_DATE}'
+                              AND last_event_time >= signup_date + INTERVAL 90 DAY) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE signup_date + INTERVAL 90 DAY <= TIMESTAMP '{SNAPSHOT_DATE}'), 0)
+         AS retained_90
+FROM j GROUP BY 1
+"""

@@ -27,6 +27,7 @@ CASES = [
     (modelprep, "treatment_outcome_frame", rsql.TREATMENT_OUTCOME_FRAME_SQL),
     (modelprep, "dr_pseudo_outcome", rsql.DR_PSEUDO_OUTCOME_SQL),
     (modelprep, "classifier_metrics", rsql.CLASSIFIER_METRICS_SQL),
+    (reports, "retention_cohorts", rsql.RETENTION_COHORTS_SQL),
 ]
 
 
