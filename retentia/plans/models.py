@@ -15,6 +15,7 @@ so a nightly run stays interactive on one machine.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -34,6 +35,9 @@ from retentia.sources.tables import read_source
 from retentia.sources.workspace import Workspace
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     churn_trees: int = 500
@@ -85,7 +89,8 @@ def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSetti
     training = materialize(training_view(spark, root))
     labelled = training.where(F.col("is_churn").isNotNull())
     model, encoder, _, report = train_and_evaluate(labelled, "is_churn", settings)
-    ws.publish(report, "clean", "churn_holdout_metrics")
+    report = ws.publish(report, "clean", "churn_holdout_metrics")
+    log.info("churn holdout quality: %s", report.first().asDict())
     churn.save_churn_model(spark, model, encoder, ws.model("churn"))
     scores = churn.predict_churn(model, training)
     return publish_scores(ws, scores)
@@ -203,17 +208,46 @@ def uplift_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """One entry point for a run date: raw load, clean layer, training (first run) or scoring,
-    explanations, uplift and every report table.  Each step replaces its own tables, so a
-    rerun after a stop resumes by recomputing and replacing; returns a row count per table."""
+    explanations, uplift and every report table; returns a row count per published table.
+
+    Each finished step leaves a marker for the run date in the workspace, so a
+    run restarted after a stop skips the steps already done and resumes with
+    the first unfinished one.  Every step replaces its own tables, so
+    repeating a step is harmless.
+    """
     ws = Workspace.for_source(spark, root)
-    io.load_raw(spark, root, ws)
-    features.feature_refresh(spark, root)
+    markers = f"{ws.root}/runs/daily-{run_date}"
+
+    def step(name: str, work) -> None:
+        marker = f"{markers}/{name}.done"
+        if ws.exists(spark, marker):
+            return
+        work()
+        spark.createDataFrame([(name,)], "step string").coalesce(1).write.mode("overwrite").text(marker)
+
+    step("raw_load", lambda: io.load_raw(spark, root, ws))
+    step("features", lambda: features.feature_refresh(spark, root))
     if ws.exists(spark, f"{ws.model('churn')}/pipeline"):
-        nightly_scoring(spark, root, run_date)
+        step("scoring", lambda: nightly_scoring(spark, root, run_date))
     else:
-        churn_train_and_publish(spark, root)
-    shap_explain(spark, root)
-    uplift_estimate(spark, root)
+        step("training", lambda: churn_train_and_publish(spark, root))
+    step("explain", lambda: shap_explain(spark, root))
+    step("uplift", lambda: uplift_estimate(spark, root))
+    step("reports", lambda: publish_reports(spark, root, ws, run_date))
+    tables = [("clean", "customer_snapshot"), ("clean", "predictions"), ("clean", "shap_global"),
+              ("clean", "shap_top_features"), ("clean", "uplift_effects"), ("reports", "kpi_measures"),
+              ("reports", "overview"), ("reports", "funnel"), ("reports", "what_if"),
+              ("reports", "causal_impact"), ("reports", "churn_explorer")]
+    counts = [ws.read(spark, layer, name).agg(F.lit(f"{layer}.{name}").alias("table_name"),
+                                              F.count(F.lit(1)).alias("row_count")) for layer, name in tables]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def publish_reports(spark: SparkSession, root: str, ws: Workspace, run_date: DateLike) -> None:
+    """Refresh the report tables from the published snapshot, scores, drivers and uplift."""
     predictions = ws.read(spark, "clean", "predictions")
     snap = ws.read(spark, "clean", "customer_snapshot")
     scored = snap.join(predictions, "user_id", "left").join(
@@ -230,16 +264,6 @@ def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_
     tops = ws.read(spark, "clean", "shap_top_features")
     ws.publish(snap.select("user_id", "region", "plan_at_signup", "acq_channel")
                .join(predictions, "user_id", "left").join(tops, "user_id", "left"), "reports", "churn_explorer")
-    tables = [("clean", "customer_snapshot"), ("clean", "predictions"), ("clean", "shap_global"),
-              ("clean", "shap_top_features"), ("clean", "uplift_effects"), ("reports", "kpi_measures"),
-              ("reports", "overview"), ("reports", "funnel"), ("reports", "what_if"),
-              ("reports", "causal_impact"), ("reports", "churn_explorer")]
-    counts = [ws.read(spark, layer, name).agg(F.lit(f"{layer}.{name}").alias("table_name"),
-                                              F.count(F.lit(1)).alias("row_count")) for layer, name in tables]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
 
 
 def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
