@@ -99,7 +99,8 @@ def one_hot_long(df: DataFrame, encoder: FeatureEncoder, key: str = "user_id") -
         for c in encoder.categorical for lv in encoder.levels[c]
     ]
     if not pairs:
-        return df.select(key, F.lit(None).cast("string").alias("feature"), F.lit(None).cast("int").alias("value")).limit(0)
+        return df.select(key, F.lit(None).cast("string").alias("feature"),
+                         F.lit(None).cast("int").alias("value")).where(F.lit(False))
     return df.select(key, F.explode(F.array(*pairs)).alias("p")).select(key, "p.feature", "p.value")
 
 

@@ -36,9 +36,6 @@ SNAPSHOT_COLUMNS = [
     "campaign_exposures", "discount_hits",
 ]
 
-ZERO_DEFAULTS = [*TRAILING_COLUMNS, "eng30", "rev90", "campaign_exposures", "discount_hits"]
-
-
 def _dates(as_of: DateLike | Sequence[DateLike]) -> list:
     if isinstance(as_of, (list, tuple)):
         return [as_date(d) for d in as_of]
