@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from retentia.sources import schemas
 from retentia.sources.tables import append_batches, conform, read_csv, write_csv
@@ -78,4 +77,3 @@ def test_stream_merge_and_upserts_are_exactly_once_across_restarts(spark):
     assert streams.read_merged_events(spark, f"{run}/target").count() == 3
     hourly = streams.hourly_type_counts(streams.event_stream(spark, landing))
     assert hourly.schema["window_start"].dataType.simpleString() == "timestamp_ntz"
-    assert F is not None
