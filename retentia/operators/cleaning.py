@@ -52,24 +52,43 @@ def dedup_labels(churn_flags: DataFrame) -> DataFrame:
     )
 
 
+# Largest set of unknown user ids broadcast to every task (about 8 bytes each).
+BROADCAST_ID_ROWS = 2_000_000
+
+
+def unknown_user_ids(table: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct non-NULL user ids of ``table`` that are not in ``users``.
+
+    Only distinct ids are shuffled (a partial aggregate first), so an account
+    producing a large share of ``table`` costs one row per task.
+    """
+    ids = table.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    return ids.join(known, "user_id", "left_anti")
+
+
 def quarantine_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """Tag each deduplicated event with the first reason it is unusable, or NULL.
 
     Reasons, in order: ``missing_user``, ``missing_time``, ``unknown_user``,
     ``unknown_type`` (not exactly one of the six types) and ``clock_ahead``
-    (event time after ingestion).  The known-user test is a left semi-style
-    lookup against the distinct user ids, joined on ``user_id``.
+    (event time after ingestion).  Unknown users are found on distinct ids;
+    the events then meet that id set in a broadcast join when its measured
+    size allows, and otherwise in a shuffled join that adaptive execution
+    splits when one user holds many events.
     """
-    known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    tagged = events.join(known, "user_id", "left")
+    unknown = unknown_user_ids(events, users).withColumn("_unknown", F.lit(True))
+    if unknown.count() <= BROADCAST_ID_ROWS:
+        unknown = F.broadcast(unknown)
+    tagged = events.join(unknown, "user_id", "left")
     reason = (
         F.when(F.col("user_id").isNull(), "missing_user")
         .when(F.col("event_time").isNull(), "missing_time")
-        .when(F.col("_known").isNull(), "unknown_user")
+        .when(F.col("_unknown"), "unknown_user")
         .when(F.col("event_type").isNull() | ~F.col("event_type").isin(*EVENT_TYPES), "unknown_type")
         .when(F.col("event_time") > F.col("ingested_at"), "clock_ahead")
     )
-    return tagged.withColumn("reason", reason).drop("_known")
+    return tagged.withColumn("reason", reason).drop("_unknown")
 
 
 def orphan_counts(users: DataFrame, table: DataFrame, table_name: str) -> DataFrame:
