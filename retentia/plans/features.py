@@ -25,7 +25,8 @@ FORECAST_FEATURE_DATE = "2024-05-15"
 BACKFILL_DATES = ["2024-02-01", "2024-03-01", "2024-04-01", "2024-05-01", "2024-06-01", "2024-06-29"]
 
 
-def _src(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+def read_inputs(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """The named raw tables under ``root``, each conformed to its declared schema."""
     return [read_source(spark, root, n) for n in names]
 
 
@@ -33,31 +34,31 @@ def _src(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
     """User dimension: one row per user, signup as a date."""
-    (users,) = _src(spark, root, "users")
+    (users,) = read_inputs(spark, root, "users")
     return facts.dim_users(users)
 
 
 def fact_user_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily activity fact over the whole event history."""
-    (events,) = _src(spark, root, "user_events")
+    (events,) = read_inputs(spark, root, "user_events")
     return facts.fact_user_day(events)
 
 
 def fact_orders_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily order fact over the whole purchase history."""
-    (purchases,) = _src(spark, root, "purchases")
+    (purchases,) = read_inputs(spark, root, "purchases")
     return facts.fact_orders_day(purchases)
 
 
 def event_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Events with redeliveries and replays removed, keeping the first arrival."""
-    (events,) = _src(spark, root, "user_events")
+    (events,) = read_inputs(spark, root, "user_events")
     return cleaning.dedup_events(events)
 
 
 def purchase_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Orders with repeated rows removed: one row per order id."""
-    (purchases,) = _src(spark, root, "purchases")
+    (purchases,) = read_inputs(spark, root, "purchases")
     return cleaning.dedup_purchases(purchases)
 
 
@@ -68,7 +69,7 @@ def event_quarantine(spark: SparkSession, root: str) -> DataFrame:
     rows (``status=valid``) and quarantined rows with their reason
     (``status=quarantined``) sit in separate folders.
     """
-    users, events = _src(spark, root, "users", "user_events")
+    users, events = read_inputs(spark, root, "users", "user_events")
     tagged = cleaning.quarantine_events(cleaning.dedup_events(events), users)
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantined")
     ws = Workspace.for_source(spark, root)
@@ -84,7 +85,7 @@ def valid_events(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows and user ids of each activity table that refer to no known user."""
-    users, events, purchases, exposures, flags = _src(
+    users, events, purchases, exposures, flags = read_inputs(
         spark, root, "users", "user_events", "purchases", "exposures", "churn_flags")
     parts = [
         cleaning.orphan_counts(users, df, name)
@@ -101,46 +102,46 @@ def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_activity_30d(spark: SparkSession, root: str) -> DataFrame:
     """Per user with a day before the snapshot date: 30-day activity totals."""
-    (events,) = _src(spark, root, "user_events")
+    (events,) = read_inputs(spark, root, "user_events")
     summary = snapshot.event_summary(events, SNAPSHOT_DATE)
     return summary.select("user_id", *snapshot.TRAILING_COLUMNS, "eng30")
 
 
 def revenue_recency_90d(spark: SparkSession, root: str) -> DataFrame:
     """Per buyer before the snapshot date: 90-day revenue and last order day."""
-    (purchases,) = _src(spark, root, "purchases")
+    (purchases,) = read_inputs(spark, root, "purchases")
     return snapshot.order_summary(purchases, SNAPSHOT_DATE).select("user_id", "rev90", "last_order_day")
 
 
 def activity_span(spark: SparkSession, root: str) -> DataFrame:
     """Per user: first and last calendar day with an event before the snapshot date."""
-    (events,) = _src(spark, root, "user_events")
+    (events,) = read_inputs(spark, root, "user_events")
     return snapshot.event_summary(events, SNAPSHOT_DATE).select("user_id", "first_event_day", "last_event_day")
 
 
 def campaign_exposure_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per user: campaign exposures before the snapshot date and discount promotions among them."""
-    (exposures,) = _src(spark, root, "exposures")
+    (exposures,) = read_inputs(spark, root, "exposures")
     return snapshot.campaign_summary(exposures, SNAPSHOT_DATE).select(
         "user_id", "campaign_exposures", "discount_hits")
 
 
 def last_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Every user with the exact time of their latest event before the snapshot date."""
-    users, events = _src(spark, root, "users", "user_events")
+    users, events = read_inputs(spark, root, "users", "user_events")
     return labels.last_event_time(users, events, SNAPSHOT_DATE)
 
 
 def churn_labels(spark: SparkSession, root: str) -> DataFrame:
     """Rule-based churn label of every user at the snapshot date."""
-    users, events = _src(spark, root, "users", "user_events")
+    users, events = read_inputs(spark, root, "users", "user_events")
     return labels.churn_labels(users, events, SNAPSHOT_DATE)
 
 
 # ---------------------------------------------------------------- snapshots
 
 def build_snapshot(spark: SparkSession, root: str, as_of: str = SNAPSHOT_DATE, bounded: bool = True) -> DataFrame:
-    users, events, purchases, exposures = _src(spark, root, "users", "user_events", "purchases", "exposures")
+    users, events, purchases, exposures = read_inputs(spark, root, "users", "user_events", "purchases", "exposures")
     return snapshot.customer_snapshot(users, events, purchases, exposures, as_of, bounded)
 
 
@@ -157,7 +158,7 @@ def customer_snapshot_open_window(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time snapshots at each month start, computed in one pass."""
-    users, events, purchases, exposures = _src(spark, root, "users", "user_events", "purchases", "exposures")
+    users, events, purchases, exposures = read_inputs(spark, root, "users", "user_events", "purchases", "exposures")
     return snapshot.customer_snapshots(users, events, purchases, exposures, BACKFILL_DATES)
 
 
@@ -188,7 +189,7 @@ def write_date_partition(rows: DataFrame, path: str, column: str = "as_of") -> N
 def feature_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Build the clean layer: views of the dimension and facts, the stored snapshot
     and the labelled training view."""
-    users, events, purchases, exposures, flags = _src(
+    users, events, purchases, exposures, flags = read_inputs(
         spark, root, "users", "user_events", "purchases", "exposures", "churn_flags")
     register_views({
         "dim_users": facts.dim_users(users),
@@ -205,7 +206,7 @@ def feature_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Features at the forecast date paired with the rule label at the snapshot date."""
-    users, events, purchases, exposures = _src(spark, root, "users", "user_events", "purchases", "exposures")
+    users, events, purchases, exposures = read_inputs(spark, root, "users", "user_events", "purchases", "exposures")
     feats = snapshot.customer_snapshot(users, events, purchases, exposures, FORECAST_FEATURE_DATE)
     future = labels.churn_labels(users, events, SNAPSHOT_DATE).select(
         "user_id", F.col("is_churn").alias("future_churn"))
@@ -214,7 +215,7 @@ def forecast_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_by_region_plan(spark: SparkSession, root: str) -> DataFrame:
     """Churned customers and the 90-day revenue they carry, by region and plan."""
-    users, events, purchases, exposures = _src(spark, root, "users", "user_events", "purchases", "exposures")
+    users, events, purchases, exposures = read_inputs(spark, root, "users", "user_events", "purchases", "exposures")
     snap = snapshot.customer_snapshot(users, events, purchases, exposures, SNAPSHOT_DATE)
     lab = labels.churn_labels(users, events, SNAPSHOT_DATE)
     return churn_summary(snap.join(lab.select("user_id", "is_churn"), "user_id", "left"))
@@ -231,7 +232,7 @@ def churn_summary(labelled: DataFrame) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """How late events arrive, per event day, to choose stream lateness limits."""
-    (events,) = _src(spark, root, "user_events")
+    (events,) = read_inputs(spark, root, "user_events")
     return lateness_by_day(cleaning.dedup_events(events))
 
 

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from retentia.operators import cleaning, encoding, metrics, ranking, reports, snapshot
 from retentia.operators.linear import normal_equations, solve_min_norm
-from retentia.plans.features import SNAPSHOT_DATE, _src, build_snapshot
+from retentia.plans.features import SNAPSHOT_DATE, read_inputs, build_snapshot
 from retentia.plans.reports import materialize, snapshot_encoder
 from retentia.sources.schemas import UPLIFT_NUMERIC_FEATURES
 
 
 def training_view(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot at the snapshot date with the deduplicated observed label attached."""
-    users, events, purchases, exposures, flags = _src(
+    users, events, purchases, exposures, flags = read_inputs(
         spark, root, "users", "user_events", "purchases", "exposures", "churn_flags")
     snap = snapshot.customer_snapshot(users, events, purchases, exposures, SNAPSHOT_DATE)
     return snapshot.features_training(snap, cleaning.dedup_labels(flags))

@@ -27,7 +27,7 @@ from retentia.operators import churn, cleaning, explain, labels, metrics, rankin
 from retentia.operators import reports as reports_ops
 from retentia.operators.encoding import FeatureEncoder, top_k_by_magnitude
 from retentia.plans import features, io
-from retentia.plans.features import FORECAST_FEATURE_DATE, SNAPSHOT_DATE, _src, build_snapshot
+from retentia.plans.features import FORECAST_FEATURE_DATE, SNAPSHOT_DATE, read_inputs, build_snapshot
 from retentia.plans.modelprep import training_view, treatment_outcome
 from retentia.plans.reports import global_importance, materialize
 from retentia.sources.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UPLIFT_NUMERIC_FEATURES
@@ -119,7 +119,7 @@ def nightly_scoring(spark: SparkSession, root: str, run_date: DateLike = SNAPSHO
 
 
 def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
-    users, events, purchases, exposures = _src(spark, root, "users", "user_events", "purchases", "exposures")
+    users, events, purchases, exposures = read_inputs(spark, root, "users", "user_events", "purchases", "exposures")
     feats = snapshot.customer_snapshot(users, events, purchases, exposures, FORECAST_FEATURE_DATE)
     future = labels.churn_labels(users, events, SNAPSHOT_DATE).select(
         "user_id", F.col("is_churn").alias("future_churn"))
@@ -271,7 +271,7 @@ def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
     the mean predicted probability and the churn rate observed in the labels."""
     ws = _ensure_churn_model(spark, root)
     predictions = ws.read(spark, "clean", "predictions")
-    (flags,) = _src(spark, root, "churn_flags")
+    (flags,) = read_inputs(spark, root, "churn_flags")
     labelled = predictions.join(cleaning.dedup_labels(flags), "user_id", "left")
     return labelled.groupBy("risk_bucket").agg(
         F.count("user_id").alias("users"),

@@ -24,7 +24,7 @@ from retentia.operators.encoding import (
     mean_abs_by_position,
     top_k_by_magnitude,
 )
-from retentia.plans.features import SNAPSHOT_DATE, _src, build_snapshot
+from retentia.plans.features import SNAPSHOT_DATE, read_inputs, build_snapshot
 from retentia.sources.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from retentia.sources.tables import read_source
 from retentia.sources.workspace import shared_dir
@@ -83,7 +83,7 @@ def overview_report(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_report(spark: SparkSession, root: str) -> DataFrame:
     """Funnel page: view, search, add to cart, checkout."""
-    (events,) = _src(spark, root, "user_events")
+    (events,) = read_inputs(spark, root, "user_events")
     return reports.funnel(events, SNAPSHOT_DATE)
 
 
@@ -161,7 +161,7 @@ def churn_explorer(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active users per calendar day over the whole history."""
-    (events,) = _src(spark, root, "user_events")
+    (events,) = read_inputs(spark, root, "user_events")
     ev = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
     out = reports.approx_distinct_users(ev, F.to_date("event_time"), "day", lg_entries=14)
     return out.select("day", F.col("_n").alias("active_users"))
@@ -169,7 +169,7 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_users_by_event_type(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users per stored event type before the snapshot date."""
-    (events,) = _src(spark, root, "user_events")
+    (events,) = read_inputs(spark, root, "user_events")
     ev = events.where(F.col("user_id").isNotNull() & (F.col("event_time") < midnight_lit(SNAPSHOT_DATE)))
     out = reports.approx_distinct_users(ev, F.col("event_type"), "event_type", lg_entries=16)
     return out.select("event_type", F.col("_n").alias("users"))
@@ -177,7 +177,7 @@ def approx_users_by_event_type(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order amounts."""
-    (purchases,) = _src(spark, root, "purchases")
+    (purchases,) = read_inputs(spark, root, "purchases")
     orders = purchases.dropDuplicates(["order_id"]).where(F.col("order_amount").isNotNull())
     qs = [0.5, 0.9, 0.99]
     row = orders.agg(F.percentile_approx("order_amount", qs, 100_000).alias("v"))
@@ -198,6 +198,6 @@ def approx_risk_quintile_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Weekly signup cohorts with the share of users still active 30, 60 and 90 days after signup."""
-    users, events = _src(spark, root, "users", "user_events")
+    users, events = read_inputs(spark, root, "users", "user_events")
     last = snapshot.event_summary(events, SNAPSHOT_DATE)
     return reports.retention_cohorts(distinct_users(users), last, SNAPSHOT_DATE)
