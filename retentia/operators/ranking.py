@@ -30,19 +30,17 @@ MAX_RANGES = 1024
 RISK_LABELS = ["Very Low", "Low", "Medium", "High", "Very High"]
 
 
-def _range_column(df: DataFrame, order_col: str, rows_per_range: int) -> tuple[DataFrame, str]:
+def _range_column(df: DataFrame, order_col: str, n_rows: int, rows_per_range: int) -> tuple[DataFrame, str]:
     """Add ``_range``, a non-decreasing function of ``order_col`` with about ``rows_per_range`` rows each.
 
-    One job counts the rows and sketches the candidate boundaries together.
+    The candidate boundaries come from one distributed quantile sketch.
     """
-    fractions = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(order_col).cast("double"), fractions, 20 * MAX_RANGES).alias("b"),
-    ).first()
-    n_rows = row["n"]
     n_ranges = min(MAX_RANGES, max(1, math.ceil(n_rows / rows_per_range)))
-    if n_ranges == 1 or not row["b"]:
+    if n_ranges == 1:
+        return df.withColumn("_range", F.lit(0.0)), "_range"
+    fractions = [i / MAX_RANGES for i in range(1, MAX_RANGES)]
+    row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 20 * MAX_RANGES).alias("b")).first()
+    if not row["b"]:
         return df.withColumn("_range", F.lit(0.0)), "_range"
     step = MAX_RANGES // n_ranges
     picked = [row["b"][i * step - 1] for i in range(1, n_ranges)]
@@ -69,9 +67,17 @@ def running_sums(
     (group, range) reaches the driver, at most ``MAX_RANGES`` per group.
     """
     group_cols = list(group_cols)
-    ranged, rcol = _range_column(df, order_cols[0], rows_per_range)
+    # One job gives every group's totals and row count; a frame small enough
+    # for one range per group needs no quantile sketch at all.
+    group_rows = df.groupBy(*group_cols).agg(
+        *[F.sum(c).alias(c) for c in sum_cols], F.count(F.lit(1)).alias("_rows")).collect()
+    n_rows = max((r["_rows"] for r in group_rows), default=0)
+    ranged, rcol = _range_column(df, order_cols[0], n_rows, rows_per_range)
     keys = [*group_cols, rcol]
-    totals_rows = ranged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sum_cols]).collect()
+    if n_rows <= rows_per_range:
+        totals_rows = [{**r.asDict(), rcol: 0.0} for r in group_rows]
+    else:
+        totals_rows = [r.asDict() for r in ranged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sum_cols]).collect()]
 
     offsets, grand = [], {}
     by_group: dict[tuple, list] = {}
@@ -85,6 +91,12 @@ def running_sums(
                 acc[c] += r[c] or 0
         grand[g] = dict(acc)
 
+    w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if n_rows <= rows_per_range:
+        # One range per group: every offset is zero.
+        out = ranged.select(*ranged.columns, *[F.sum(c).over(w).alias(f"cum_{c}") for c in sum_cols]).drop(rcol)
+        return out, grand
+
     schema_fields = [ranged.schema[g] for g in group_cols] + [StructField(rcol, DoubleType())]
     sum_types = {c: ranged.schema[c].dataType for c in sum_cols}
     schema_fields += [
@@ -95,7 +107,6 @@ def running_sums(
         [tuple(_cast_offset(v, f.dataType) for v, f in zip(row, schema_fields, strict=True)) for row in offsets],
         StructType(schema_fields),
     )
-    w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = ranged.join(F.broadcast(off_df), keys, "left")
     out = joined.select(
         *ranged.columns,
