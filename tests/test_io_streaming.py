@@ -77,3 +77,15 @@ def test_stream_merge_and_upserts_are_exactly_once_across_restarts(spark):
     assert streams.read_merged_events(spark, f"{run}/target").count() == 3
     hourly = streams.hourly_type_counts(streams.event_stream(spark, landing))
     assert hourly.schema["window_start"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_date_partition_write_replaces_only_its_date(spark):
+    from retentia.plans.features import write_date_partition
+
+    path = tempfile.mkdtemp(prefix="run-") + "/by_date"
+    d1, d2 = dt.date(2024, 6, 1), dt.date(2024, 6, 29)
+    write_date_partition(spark.createDataFrame([(1, d1), (2, d1)], "user_id long, as_of date"), path)
+    for _ in range(2):
+        write_date_partition(spark.createDataFrame([(1, d2), (3, d2)], "user_id long, as_of date"), path)
+    rows = sorted((r.as_of, r.user_id) for r in spark.read.parquet(path).collect())
+    assert rows == [(d1, 1), (d1, 2), (d2, 1), (d2, 3)]

@@ -51,3 +51,19 @@ def test_rows_after_snapshot_date_never_change_it(spark, rows):
     a = snapshot.customer_snapshot(users, all_events, empty_orders, empty_exp, S).collect()
     b = snapshot.customer_snapshot(users, before.repartition(3), empty_orders, empty_exp, S).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=event_rows, parts=st.integers(1, 7))
+def test_daily_fact_ignores_row_order_and_partitioning(spark, rows, parts):
+    from pyspark.sql import functions as F
+
+    from retentia.operators import facts
+
+    events = spark.createDataFrame(_events(spark, rows), schemas.USER_EVENTS)
+    shuffled = events.repartition(parts).orderBy(F.rand(parts))
+    def rounded(df):
+        # Sums of doubles may differ in the last bits with the order of addition.
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    assert rounded(facts.fact_user_day(events)) == rounded(facts.fact_user_day(shuffled))
