@@ -279,3 +279,19 @@ def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
         F.avg("churn_proba").alias("mean_churn_proba"),
         F.avg("is_churn").cast("double").alias("observed_churn_rate"),
     )
+
+
+def churn_reason_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per region: how often each encoded feature is the strongest driver of a high-risk
+    customer's churn score, as a share of the region's high-risk customers."""
+    ws = _ensure_churn_model(spark, root)
+    if not ws.has_table(spark, "clean", "shap_top_features"):
+        shap_explain(spark, root)
+    high = ws.read(spark, "clean", "predictions").where(reports_ops.is_high_risk(F.col("risk_bucket")))
+    regions = features.dim_users(spark, root).select("user_id", "region")
+    tops = ws.read(spark, "clean", "shap_top_features").select("user_id", "top1_feature")
+    joined = high.select("user_id").join(regions, "user_id", "left").join(tops, "user_id", "left")
+    counts = joined.groupBy("region", "top1_feature").agg(F.count(F.lit(1)).alias("users"))
+    totals = joined.groupBy("region").agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(totals, counts["region"].eqNullSafe(totals["region"]), "inner").select(
+        counts["region"], "top1_feature", "users", (F.col("users") / F.col("_total")).alias("share"))
