@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentia.llm.storage import stored
-from retentia.llm.texts import words
+from retentia.llm.texts import word_count, words
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 4096
@@ -111,7 +111,7 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: f
     a null source is a source like any other.  An empty table gives empty
     results.
     """
-    known = stored(documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
+    known = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     targets = stored(source_targets(known, weights, max_repeats))
     same = known["source"].eqNullSafe(targets["source"])
     sizes = known.join(targets, same).select("doc_id", "size", "source_no", "source_size", "target")
