@@ -92,7 +92,8 @@ def window_matches(documents: DataFrame, items: DataFrame, window_words: int = W
                   .join(windows.select("window", "window_words", "item_ids"), "window")
                   .groupBy("doc_id").agg(F.collect_list(F.struct("start", "window_words", "item_ids")).alias("candidates")))
     same = lambda c: F.slice("words", c["start"] + 1, F.size(c["window_words"])) == c["window_words"]
-    matches = (documents.select("doc_id", "text").join(sized(stored(candidates)), "doc_id")
+    candidates = stored(candidates)
+    matches = (documents.select("doc_id", "text").join(sized(candidates.select("doc_id")), "doc_id").join(candidates, "doc_id")
                .select("doc_id", "candidates", _words("text").alias("words"))
                .select("doc_id", F.explode(F.filter("candidates", same)).alias("m"))
                .select("doc_id", "m.start", F.size("m.window_words").alias("n_words"), "m.item_ids"))

@@ -119,12 +119,17 @@ def _candidates(texts: DataFrame, length: int, percent: int) -> tuple[DataFrame,
 
 
 def _ordered_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Per document that may link: n, and its shared shingles as (holders, shingle), the rarest first."""
+    """Per document that may link: n, and its shared shingles as (holders, shingle), the rarest first.
+
+    central tells how widely held its shingles are; the middle of a group of
+    near copies has the highest value.
+    """
     places = sets.select("doc_id", "n", F.explode("shingles").alias("shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     return (places.join(shared, "shingle").groupBy("doc_id", "n")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
-            .withColumn("n_shared", F.size("shared")).where(100 * F.col("n_shared") >= percent * F.col("n")))
+            .withColumn("n_shared", F.size("shared")).where(100 * F.col("n_shared") >= percent * F.col("n"))
+            .withColumn("central", F.aggregate("shared", F.lit(0.0), lambda x, s: x + F.log2(s["holders"])) / F.col("n")))
 
 
 def _fragments(ordered: DataFrame) -> DataFrame:
@@ -149,20 +154,45 @@ def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame
     return overlap.where(100 * F.col("both") >= percent * (F.col("a_n") + F.col("b_n") - F.col("both"))).select("a", "b")
 
 
+def _prefixes(ordered: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each document that a linked one must share one of: a row per shingle.
+
+    Two sets that overlap in k shingles share one of the first size - k + 1 of
+    each.  How large k must be depends on the partner's size, which is at least
+    the smallest size found among the holders of the first, longer prefix.
+    """
+    longest = F.col("n_shared") - F.ceil(percent * F.col("n") / 100) + 1
+    placed = stored(ordered.select("doc_id", "n", "n_shared", "central", F.posexplode(
+        F.slice("shared", F.lit(1), longest.cast("int"))["shingle"]).alias("place", "shingle")))
+    smallest = placed.groupBy("shingle").agg(F.min("n").alias("least_n"), F.count("*").alias("holders")).where("holders > 1")
+    partner = placed.join(smallest, "shingle").groupBy("doc_id").agg(F.min("least_n").alias("partner_n"))
+    partner_n = F.greatest("partner_n", F.ceil(percent * F.col("n") / 100))
+    needed = F.ceil(percent * (F.col("n") + partner_n) / (100 + percent) - 1e-6)
+    return (placed.join(partner, "doc_id").where(F.col("place") <= F.col("n_shared") - needed)
+            .select("doc_id", "n", "n_shared", "central", "shingle"))
+
+
+def _pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Hubs with the members of other components that share a shingle with them, as a < b with set sizes."""
+    first = F.col("doc_id") < F.col("hub")
+    return (members.join(hubs, "shingle")
+            .where((F.col("component") != F.col("hub_component"))
+                   & _can_link(F.col("n"), F.col("n_shared"), F.col("hub_n"), F.col("hub_shared"), percent))
+            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"),
+                    F.when(first, F.col("n")).otherwise(F.col("hub_n")).alias("a_n"),
+                    F.when(first, F.col("hub_n")).otherwise(F.col("n")).alias("b_n")))
+
+
 def _connected(ordered: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """doc_id and component_id of the documents that link with a smaller one.
 
-    Each round compares some documents, the hubs, with all that share a prefix
-    shingle with them, and then leaves the hubs out.  A shingle is done with
-    once its remaining documents are connected.  The hubs of the first round
-    are the most central document of each shingle; later there are more and
-    more for each, taken from outside its largest component.
+    Each round compares some holders of a prefix shingle, its hubs, with all
+    others, and then leaves the hubs out there.  A shingle is done with once
+    its remaining holders are connected.  In the first round the hub is the most
+    central holder; later there are more and more, taken from outside the
+    shingle's largest component.
     """
-    prefix = F.floor((100 - percent) * F.col("n") / 100) + 1 - (F.col("n") - F.col("n_shared"))
-    members = stored(ordered.where(prefix > 0).select(
-        "doc_id", "n", "n_shared", F.aggregate("shared", F.lit(0.0), lambda x, s: x + F.log2(s["holders"])).alias("weight"),
-        F.explode(F.slice("shared", F.lit(1), prefix.cast("int"))["shingle"]).alias("shingle")))
-    members = members.withColumn("central", F.col("weight") / F.col("n")).drop("weight")
+    members = stored(_prefixes(ordered, percent))
     roots = None
     hubs_each = 1
     while True:
@@ -183,24 +213,18 @@ def _connected(ordered: DataFrame, fragments: DataFrame, percent: int) -> DataFr
         outside = open_members if roots is None else open_members.where("component <> main")
         hubs = stored(outside.groupBy("shingle", F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each)).alias("of"))
                       .agg(F.max(F.struct("central", -F.col("doc_id")))["col2"].alias("hub"))
-                      .select((-F.col("hub")).alias("doc_id")).distinct())
+                      .select("shingle", (-F.col("hub")).alias("doc_id")))
         if hubs.isEmpty():
             break
-        centre = open_members.join(hubs, "doc_id").select(
+        centre = open_members.join(hubs, ["shingle", "doc_id"]).select(
             "shingle", F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("n_shared").alias("hub_shared"),
             F.col("component").alias("hub_component"))
-        first = F.col("doc_id") < F.col("hub")
-        pairs = (open_members.join(centre, "shingle")
-                 .where((F.col("component") != F.col("hub_component"))
-                        & _can_link(F.col("n"), F.col("n_shared"), F.col("hub_n"), F.col("hub_shared"), percent))
-                 .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"),
-                         F.when(first, F.col("n")).otherwise(F.col("hub_n")).alias("a_n"),
-                         F.when(first, F.col("hub_n")).otherwise(F.col("n")).alias("b_n")).distinct())
+        pairs = _pairs(open_members, centre, percent).distinct()
         links = _verified(stored(pairs), fragments, percent)
         if roots is not None:
             links = links.union(roots.select("node", "root"))
         roots = component_roots(links)
-        members = stored(open_members.join(hubs, "doc_id", "left_anti").select("doc_id", "n", "n_shared", "shingle", "central"))
+        members = stored(open_members.join(hubs, ["shingle", "doc_id"], "left_anti").select("doc_id", "n", "n_shared", "shingle", "central"))
         hubs_each *= 8
     return roots if roots is not None else stored(hubs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")))
 
