@@ -22,12 +22,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     reduced to a minimum before they are shuffled, so a node with very many
     links is no burden on one task.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
     before, now = None, _state(edges)
     while now != before:
         both = edges.union(edges.select(F.col("root"), F.col("node"))).toDF("node", "next")
         least = both.groupBy("node").agg(F.least(F.min("next"), F.first("node")).alias("least"))
-        tied = both.join(least, "node").where("next > node").select(F.col("next").alias("node"), F.col("least").alias("root")).distinct()
+        tied = both.join(least, "node").where("next > node").select(F.col("next").alias("node"), F.col("least").alias("root"))
         lowest = tied.groupBy("node").agg(F.min("root").alias("least"))
         edges = stored(tied.join(lowest, "node").select(
             F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node"),

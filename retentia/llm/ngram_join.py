@@ -225,7 +225,7 @@ def _connected(ordered: DataFrame, fragments: DataFrame, percent: int) -> DataFr
             links = links.union(roots.select("node", "root"))
         roots = component_roots(links)
         members = stored(open_members.join(hubs, ["shingle", "doc_id"], "left_anti").select("doc_id", "n", "n_shared", "shingle", "central"))
-        hubs_each *= 8
+        hubs_each *= 64
     return roots if roots is not None else stored(hubs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")))
 
 
