@@ -59,3 +59,9 @@ def calendar_days(start: Column, as_of: DateLike) -> Column:
 def elapsed_days(ts: Column, as_of: DateLike) -> Column:
     """Whole 24-hour periods from ``ts`` to midnight of ``as_of``, as BIGINT."""
     return F.timestamp_diff("DAY", ts, midnight_lit(as_of)).cast("bigint")
+
+
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds between two timestamps without time zone, whatever the session's zone."""
+    of_day = lambda ts: (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return F.datediff(end, start).cast("bigint") * 86_400_000_000 + of_day(end) - of_day(start)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retentia.functions.dates import DateLike, elapsed_days
 from retentia.operators.cleaning import distinct_users
-from retentia.operators.snapshot import event_summary
+from retentia.operators.snapshot import event_extremes
 
 
 def label_rule(last_event_time, plan, as_of: DateLike, inactive_days: int = 45,
@@ -42,7 +42,7 @@ def churn_labels(
     date so the events are not aggregated twice.
     """
     if last_events is None:
-        last_events = event_summary(events, as_of)
+        last_events = event_extremes(events, as_of)
     last = last_events.select("user_id", "last_event_time")
     joined = distinct_users(users).select("user_id", "plan_at_signup").join(last, "user_id", "left")
     idle, churn = label_rule(F.col("last_event_time"), F.col("plan_at_signup"), as_of,
@@ -52,5 +52,5 @@ def churn_labels(
 
 def last_event_time(users: DataFrame, events: DataFrame, as_of: DateLike) -> DataFrame:
     """Every user with the exact time of their latest event before ``as_of``, or NULL."""
-    last = event_summary(events, as_of).select("user_id", "last_event_time")
+    last = event_extremes(events, as_of).select("user_id", "last_event_time")
     return distinct_users(users).select("user_id").join(last, "user_id", "left")

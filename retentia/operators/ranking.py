@@ -42,8 +42,7 @@ def _range_column(df: DataFrame, order_col: str, n_rows: int, rows_per_range: in
     row = df.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 20 * MAX_RANGES).alias("b")).first()
     if not row["b"]:
         return df.withColumn("_range", F.lit(0.0)), "_range"
-    step = MAX_RANGES // n_ranges
-    picked = [row["b"][i * step - 1] for i in range(1, n_ranges)]
+    picked = [row["b"][round(i * MAX_RANGES / n_ranges) - 1] for i in range(1, n_ranges)]
     bounds = sorted({float(b) for b in picked if b is not None and not math.isnan(b)})
     if not bounds:
         return df.withColumn("_range", F.lit(0.0)), "_range"

@@ -96,6 +96,20 @@ def event_summary(
     )
 
 
+def event_extremes(events: DataFrame, as_of: DateLike, bounded: bool = True) -> DataFrame:
+    """Per user: first and last event day and last event time (before ``as_of`` when bounded).
+
+    Redelivered events can't change a minimum or maximum, so the log is reduced
+    to one row per user and task before its only shuffle.
+    """
+    rows = events.where(F.col("event_id").isNotNull() & F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    if bounded:
+        rows = rows.where(F.to_date("event_time") < date_lit(as_of))
+    return rows.groupBy("user_id").agg(F.min("event_time").alias("_first"), F.max("event_time").alias("last_event_time")).select(
+        "user_id", F.to_date("_first").alias("first_event_day"), F.to_date("last_event_time").alias("last_event_day"),
+        "last_event_time")
+
+
 def order_summary(
     purchases: DataFrame,
     as_of: DateLike | Sequence[DateLike],
@@ -234,7 +248,7 @@ def revenue_recency(orders_day: DataFrame, as_of: DateLike, days: int = 90, boun
 
 def activity_span(events: DataFrame, as_of: DateLike, bounded: bool = True) -> DataFrame:
     """Per user: first and last calendar day with an event (before ``as_of`` when bounded)."""
-    return event_summary(events, as_of, bounded).select("user_id", "first_event_day", "last_event_day")
+    return event_extremes(events, as_of, bounded).select("user_id", "first_event_day", "last_event_day")
 
 
 def campaign_exposure(exposures: DataFrame, as_of: DateLike, bounded: bool = True) -> DataFrame:

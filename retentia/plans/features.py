@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.functions.dates import date_lit
+from retentia.functions.dates import date_lit, elapsed_micros
 from retentia.operators import cleaning, facts, labels, snapshot
 from retentia.sources.tables import read_source, register_views
 from retentia.sources.workspace import Workspace
@@ -116,7 +116,7 @@ def revenue_recency_90d(spark: SparkSession, root: str) -> DataFrame:
 def activity_span(spark: SparkSession, root: str) -> DataFrame:
     """Per user: first and last calendar day with an event before the snapshot date."""
     (events,) = read_inputs(spark, root, "user_events")
-    return snapshot.event_summary(events, SNAPSHOT_DATE).select("user_id", "first_event_day", "last_event_day")
+    return snapshot.activity_span(events, SNAPSHOT_DATE)
 
 
 def campaign_exposure_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -237,7 +237,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lateness_by_day(events: DataFrame) -> DataFrame:
-    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingested_at"))
+    delay = elapsed_micros(F.col("event_time"), F.col("ingested_at"))
     hour = 3_600_000_000
     return (
         events.where(F.col("event_time").isNotNull())

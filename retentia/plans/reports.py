@@ -40,10 +40,13 @@ def materialize(df: DataFrame, min_partitions: int = 0) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/retentia/materialized/{uuid.uuid4().hex}"
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    scan = spark.read.parquet(path)
+    if min_partitions and scan.rdd.getNumPartitions() < min_partitions:  # of a scan, this runs no job
+        path = f"{path}-spread"
+        scan.repartition(min_partitions).write.parquet(path)
+        scan = spark.read.parquet(path)
+    return scan
 
 
 def standin_scores(snapshot: DataFrame) -> DataFrame:
