@@ -7,6 +7,8 @@ Jaccard similarity of their sets reaches 80%.  The join loses no link:
 * A document can only link if others hold at least 80% of its shingles.  A
   fixed fraction of all shingles, the same in every document, rules out most
   documents before whole sets are compared.
+* Two sets differ in at least as many shingles as their parity sketches differ
+  in bits, which rules out most pairs before they are formed.
 * The remaining shingles get one global order, the rarest first.  Linked
   documents share one of the first fifth of their shingles (prefix filter).
 * The order is cut into fragments.  A pair's overlap is counted in each
@@ -33,6 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: The part of all possible shingle hashes that the first filter looks at.
 SAMPLED_PART = 0.3
+#: 64-bit numbers in a set's parity sketch.
+SKETCH_LONGS = 4
+_SKETCH_TYPE = "struct<" + ",".join(f"b{i}:long" for i in range(SKETCH_LONGS)) + ">"
 
 
 def _sets(found: wa.Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +93,16 @@ def _sampled(length: int):
     return run
 
 
+def _sketches(text: np.ndarray, shingles: np.ndarray, n: int) -> pa.Array:
+    """Per text a row of bits: whether an odd number of its shingles falls on each bit."""
+    bits = 64 * SKETCH_LONGS
+    place = text * bits + (shingles & np.uint64(bits - 1)).astype(np.int64)
+    odd = (np.bincount(place, minlength=n * bits) & 1).astype(np.uint8)
+    longs = np.packbits(odd).view(np.int64).reshape(n, SKETCH_LONGS)
+    return pa.StructArray.from_arrays([pa.array(longs[:, i]) for i in range(SKETCH_LONGS)],
+                                      names=[f"b{i}" for i in range(SKETCH_LONGS)])
+
+
 def _whole(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +110,8 @@ def _whole(length: int):
                 text, shingles = _sets(wa.words(part.column("text")), length)
                 size = np.bincount(text, minlength=part.num_rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(size), _lists(shingles, size)], names=["doc_id", "n", "shingles"])
+                    [part.column("doc_id"), pa.array(size), _sketches(text, shingles, part.num_rows), _lists(shingles, size)],
+                    names=["doc_id", "n", "sketch", "shingles"])
     return run
 
 
@@ -124,9 +140,9 @@ def _ordered_sets(sets: DataFrame, percent: int) -> DataFrame:
     central tells how widely held its shingles are; the middle of a group of
     near copies has the highest value.
     """
-    places = sets.select("doc_id", "n", F.explode("shingles").alias("shingle"))
+    places = sets.select("doc_id", "n", "sketch", F.explode("shingles").alias("shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    return (places.join(shared, "shingle").groupBy("doc_id", "n")
+    return (places.join(shared, "shingle").groupBy("doc_id", "n", "sketch")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
             .withColumn("n_shared", F.size("shared")).where(100 * F.col("n_shared") >= percent * F.col("n"))
             .withColumn("central", F.aggregate("shared", F.lit(0.0), lambda x, s: x + F.log2(s["holders"])) / F.col("n")))
@@ -144,6 +160,13 @@ def _can_link(n: Column, shared: Column, other_n: Column, other_shared: Column,
     return (100 + percent) * F.least(shared, other_shared) >= percent * (n + other_n)
 
 
+def _may_differ_so_little(n: Column, sketch: str, other_n: Column, other_sketch: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, by the least number of shingles that only one of them holds."""
+    differing = sum((F.bit_count(F.col(f"{sketch}.b{i}").bitwiseXOR(F.col(f"{other_sketch}.b{i}")))
+                     for i in range(SKETCH_LONGS)), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (n + other_n)
+
+
 def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b, with set sizes a_n, b_n) that are similar enough: overlaps by fragment, summed."""
     left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("part").alias("a_part"))
@@ -162,14 +185,14 @@ def _prefixes(ordered: DataFrame, percent: int) -> DataFrame:
     the smallest size found among the holders of the first, longer prefix.
     """
     longest = F.col("n_shared") - F.ceil(percent * F.col("n") / 100) + 1
-    placed = stored(ordered.select("doc_id", "n", "n_shared", "central", F.posexplode(
+    placed = stored(ordered.select("doc_id", "n", "n_shared", "central", "sketch", F.posexplode(
         F.slice("shared", F.lit(1), longest.cast("int"))["shingle"]).alias("place", "shingle")))
     smallest = placed.groupBy("shingle").agg(F.min("n").alias("least_n"), F.count("*").alias("holders")).where("holders > 1")
     partner = placed.join(smallest, "shingle").groupBy("doc_id").agg(F.min("least_n").alias("partner_n"))
     partner_n = F.greatest("partner_n", F.ceil(percent * F.col("n") / 100))
     needed = F.ceil(percent * (F.col("n") + partner_n) / (100 + percent) - 1e-6)
     return (placed.join(partner, "doc_id").where(F.col("place") <= F.col("n_shared") - needed)
-            .select("doc_id", "n", "n_shared", "central", "shingle"))
+            .select("doc_id", "n", "n_shared", "central", "sketch", "shingle"))
 
 
 def _pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
@@ -177,7 +200,8 @@ def _pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
     first = F.col("doc_id") < F.col("hub")
     return (members.join(hubs, "shingle")
             .where((F.col("component") != F.col("hub_component"))
-                   & _can_link(F.col("n"), F.col("n_shared"), F.col("hub_n"), F.col("hub_shared"), percent))
+                   & _can_link(F.col("n"), F.col("n_shared"), F.col("hub_n"), F.col("hub_shared"), percent)
+                   & _may_differ_so_little(F.col("n"), "sketch", F.col("hub_n"), "hub_sketch", percent))
             .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"),
                     F.when(first, F.col("n")).otherwise(F.col("hub_n")).alias("a_n"),
                     F.when(first, F.col("hub_n")).otherwise(F.col("n")).alias("b_n")))
@@ -209,7 +233,7 @@ def _connected(ordered: DataFrame, fragments: DataFrame, percent: int) -> DataFr
             F.max(F.struct(F.coalesce("size", F.lit(0)), "component"))["component"].alias("main")).where("low < high"))
         reach = (100 + percent) * F.col("n_shared") >= percent * (F.col("n") + F.col("least_n"))
         open_members = stored(placed.join(shingles, "shingle").where(reach)
-                              .select("shingle", "doc_id", "n", "n_shared", "central", "component", "main"))
+                              .select("shingle", "doc_id", "n", "n_shared", "central", "sketch", "component", "main"))
         outside = open_members if roots is None else open_members.where("component <> main")
         hubs = stored(outside.groupBy("shingle", F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each)).alias("of"))
                       .agg(F.max(F.struct("central", -F.col("doc_id")))["col2"].alias("hub"))
@@ -218,13 +242,13 @@ def _connected(ordered: DataFrame, fragments: DataFrame, percent: int) -> DataFr
             break
         centre = open_members.join(hubs, ["shingle", "doc_id"]).select(
             "shingle", F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"), F.col("n_shared").alias("hub_shared"),
-            F.col("component").alias("hub_component"))
+            F.col("sketch").alias("hub_sketch"), F.col("component").alias("hub_component"))
         pairs = _pairs(open_members, centre, percent).distinct()
         links = _verified(stored(pairs), fragments, percent)
         if roots is not None:
             links = links.union(roots.select("node", "root"))
         roots = component_roots(links)
-        members = stored(open_members.join(hubs, ["shingle", "doc_id"], "left_anti").select("doc_id", "n", "n_shared", "shingle", "central"))
+        members = stored(open_members.join(hubs, ["shingle", "doc_id"], "left_anti").select("doc_id", "n", "n_shared", "shingle", "central", "sketch"))
         hubs_each *= 64
     return roots if roots is not None else stored(hubs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")))
 
@@ -240,7 +264,7 @@ def near_duplicates(documents: DataFrame, length: int = SHINGLE_WORDS, percent:
     copies = exact_copies(documents)
     distinct = documents.join(sized(copies.select("doc_id")), "doc_id", "left_anti")
     sizes, possible = _candidates(distinct, length, percent)
-    sets = stored(distinct.join(sized(possible), "doc_id").mapInArrow(_whole(length), "doc_id long, n long, shingles array<long>"))
+    sets = stored(distinct.join(sized(possible), "doc_id").mapInArrow(_whole(length), f"doc_id long, n long, sketch {_SKETCH_TYPE}, shingles array<long>"))
     ordered = stored(_ordered_sets(sets, percent))
     roots = _connected(ordered, stored(_fragments(ordered)), percent)
     found = (sizes.join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
