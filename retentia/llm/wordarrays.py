@@ -16,6 +16,8 @@ import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 4_000_000
+#: Words are hashed in runs of about this many bytes, which bounds the sums held at once.
+HASHED_BYTES = 1 << 18
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -68,11 +70,19 @@ class Words:
         """A 64-bit hash of each word; with lower, A to Z count as a to z."""
         if not len(self.start):
             return np.zeros(0, np.uint64)
-        codes = (_LOWER if lower else _SAME)[self.data]
-        n = len(codes)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _power(_BASE, n), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * _power(_INVERSE, n)[self.start])
+        out = np.empty(len(self.start), np.uint64)
+        begin = 0
+        while begin < len(out):
+            at = self.start[begin]
+            stop = max(int(np.searchsorted(self.end, at + HASHED_BYTES, "right")), begin + 1)
+            start, end = self.start[begin:stop] - at, self.end[begin:stop] - at
+            codes = (_LOWER if lower else _SAME)[self.data[at : at + end[-1]]]
+            n = len(codes)
+            sums = np.zeros(n + 1, np.uint64)
+            np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * _power(_BASE, n), out=sums[1:])
+            out[begin:stop] = mix((sums[end] - sums[start]) * _power(_INVERSE, n)[start])
+            begin = stop
+        return out
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
