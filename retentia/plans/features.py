@@ -186,8 +186,8 @@ def write_date_partition(rows: DataFrame, path: str, column: str = "as_of") -> N
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def feature_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Build the clean layer: views of the dimension and facts, the stored snapshot
+def feature_refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_DATE) -> DataFrame:
+    """Build the clean layer at a date: views of the dimension and facts, the stored snapshot
     and the labelled training view."""
     users, events, purchases, exposures, flags = read_inputs(
         spark, root, "users", "user_events", "purchases", "exposures", "churn_flags")
@@ -197,7 +197,7 @@ def feature_refresh(spark: SparkSession, root: str) -> DataFrame:
         "fact_orders_day": facts.fact_orders_day(purchases),
     })
     ws = Workspace.for_source(spark, root)
-    snap = ws.publish(snapshot.customer_snapshot(users, events, purchases, exposures, SNAPSHOT_DATE),
+    snap = ws.publish(snapshot.customer_snapshot(users, events, purchases, exposures, as_of),
                       "clean", "customer_snapshot")
     training = snapshot.features_training(snap, cleaning.dedup_labels(flags))
     register_views({"customer_snapshot": snap, "features_training": training})

@@ -11,25 +11,27 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.operators import cleaning, encoding, metrics, ranking, reports, snapshot
+from retentia.operators import cleaning, encoding, facts, metrics, ranking, reports, snapshot
 from retentia.operators.linear import normal_equations, solve_min_norm
 from retentia.plans.features import SNAPSHOT_DATE, read_inputs, build_snapshot
 from retentia.plans.reports import materialize, snapshot_encoder
-from retentia.sources.schemas import UPLIFT_NUMERIC_FEATURES
+from retentia.sources.schemas import CATEGORICAL_FEATURES, UPLIFT_NUMERIC_FEATURES
 
 
-def training_view(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot at the snapshot date with the deduplicated observed label attached."""
+def training_view(spark: SparkSession, root: str, as_of: str = SNAPSHOT_DATE) -> DataFrame:
+    """Snapshot at a date with the deduplicated observed label attached."""
     users, events, purchases, exposures, flags = read_inputs(
         spark, root, "users", "user_events", "purchases", "exposures", "churn_flags")
-    snap = snapshot.customer_snapshot(users, events, purchases, exposures, SNAPSHOT_DATE)
+    snap = snapshot.customer_snapshot(users, events, purchases, exposures, as_of)
     return snapshot.features_training(snap, cleaning.dedup_labels(flags))
 
 
 def categorical_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """One row per user and level of region, plan and acquisition channel."""
-    snap = materialize(build_snapshot(spark, root))
-    return encoding.one_hot_long(snap, snapshot_encoder(snap))
+    (users,) = read_inputs(spark, root, "users")
+    dim = materialize(facts.dim_users(users))
+    levels = encoding.fit_levels(dim, CATEGORICAL_FEATURES)
+    return encoding.one_hot_long(dim, encoding.FeatureEncoder(list(CATEGORICAL_FEATURES), [], levels))
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:

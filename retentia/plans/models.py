@@ -83,10 +83,11 @@ def publish_scores(ws: Workspace, scores: DataFrame, name: str = "predictions")
     return ws.publish(bucketed.select("user_id", "churn_proba", "risk_bucket"), "clean", name)
 
 
-def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTINGS) -> DataFrame:
+def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTINGS,
+                            as_of: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Train the churn classifier, store holdout metrics and the model, publish every user's score."""
     ws = Workspace.for_source(spark, root)
-    training = materialize(training_view(spark, root))
+    training = materialize(training_view(spark, root, str(as_of)))
     labelled = training.where(F.col("is_churn").isNotNull())
     model, encoder, _, report = train_and_evaluate(labelled, "is_churn", settings)
     report = ws.publish(report, "clean", "churn_holdout_metrics")
@@ -138,10 +139,10 @@ def churn_forecast_model(spark: SparkSession, root: str, settings: ModelSettings
 
 # ---------------------------------------------------------------- explanations
 
-def _attributions(spark: SparkSession, root: str) -> tuple[DataFrame, FeatureEncoder, DataFrame]:
+def _attributions(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> tuple[DataFrame, FeatureEncoder, DataFrame]:
     ws = _ensure_churn_model(spark, root)
     model, encoder = churn.load_churn_model(spark, ws.model("churn"))
-    rows = materialize(training_view(spark, root))
+    rows = materialize(training_view(spark, root, str(as_of)))
     encoded = churn.encoded_features(model, rows)
     forest = explain.load_compiled_forest(spark, model, f"{ws.model('churn')}/pipeline", len(encoder.names))
     attributions = explain.shap_values(encoded, forest)
@@ -157,10 +158,10 @@ def shap_values(spark: SparkSession, root: str) -> DataFrame:
     ).select("user_id", "z.feature", "z.shap_value")
 
 
-def shap_explain(spark: SparkSession, root: str) -> DataFrame:
+def shap_explain(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Publish each user's three strongest attributions and the 20 strongest features overall."""
     ws = Workspace.for_source(spark, root)
-    attributions, encoder, _ = _attributions(spark, root)
+    attributions, encoder, _ = _attributions(spark, root, as_of)
     attributions = materialize(attributions)
     names = F.array(*[F.lit(n) for n in encoder.names])
     tops = top_k_by_magnitude(F.col("shap"), names, 3)
@@ -173,8 +174,9 @@ def shap_explain(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- uplift
 
-def _uplift(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTINGS) -> uplift.UpliftResult:
-    frame = materialize(treatment_outcome(training_view(spark, root)))
+def _uplift(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTINGS,
+            as_of: DateLike = SNAPSHOT_DATE) -> uplift.UpliftResult:
+    frame = materialize(treatment_outcome(training_view(spark, root, str(as_of))))
     return uplift.estimate_uplift(
         frame, CATEGORICAL_FEATURES, UPLIFT_NUMERIC_FEATURES, folds=2, seed=settings.seed,
         propensity=uplift.propensity_estimator(settings.forest_trees, settings.forest_depth, settings.seed),
@@ -193,10 +195,10 @@ def outcome_predictions(spark: SparkSession, root: str) -> DataFrame:
     return _uplift(spark, root).effects.select("user_id", "g0", "g1")
 
 
-def uplift_estimate(spark: SparkSession, root: str) -> DataFrame:
+def uplift_estimate(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Each labelled user's uplift on retention with a quintile bucket; replaces ``uplift_effects``."""
     ws = Workspace.for_source(spark, root)
-    result = _uplift(spark, root)
+    result = _uplift(spark, root, as_of=as_of)
     ws.publish(
         spark.createDataFrame([("clipped_propensities", float(result.clipped))], "measure string, value double"),
         "clean", "uplift_diagnostics")
@@ -226,13 +228,13 @@ def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_
         spark.createDataFrame([(name,)], "step string").coalesce(1).write.mode("overwrite").text(marker)
 
     step("raw_load", lambda: io.load_raw(spark, root, ws))
-    step("features", lambda: features.feature_refresh(spark, root))
+    step("features", lambda: features.feature_refresh(spark, root, str(run_date)))
     if ws.exists(spark, f"{ws.model('churn')}/pipeline"):
         step("scoring", lambda: nightly_scoring(spark, root, run_date))
     else:
-        step("training", lambda: churn_train_and_publish(spark, root))
-    step("explain", lambda: shap_explain(spark, root))
-    step("uplift", lambda: uplift_estimate(spark, root))
+        step("training", lambda: churn_train_and_publish(spark, root, as_of=run_date))
+    step("explain", lambda: shap_explain(spark, root, run_date))
+    step("uplift", lambda: uplift_estimate(spark, root, run_date))
     step("reports", lambda: publish_reports(spark, root, ws, run_date))
     tables = [("clean", "customer_snapshot"), ("clean", "predictions"), ("clean", "shap_global"),
               ("clean", "shap_top_features"), ("clean", "uplift_effects"), ("reports", "kpi_measures"),

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from retentia.sources import schemas
 
@@ -59,11 +59,15 @@ def write_csv(df: DataFrame, path: str, last: Sequence[str] = ()) -> None:
 
     Columns named in ``last`` are moved to the end, as landed exports do for
     the signup date.  White space is kept byte for byte; NULL is written as
-    ``\\N`` and an empty string as ``""``, so the two stay apart.
+    ``\\N`` and an empty string as ``""``, so the two stay apart.  Text that
+    reads ``\\N`` itself gets one more backslash, which ``read_csv`` removes.
     """
     order = [c for c in df.columns if c not in last] + [c for c in last if c in df.columns]
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    marked = [F.regexp_replace(F.col(f"`{c}`"), r"^(\\+N)\z", r"\\$1").alias(c) if c in text else F.col(f"`{c}`")
+              for c in order]
     (
-        df.select(*order)
+        df.select(*marked)
         .write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
@@ -96,6 +100,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif isinstance(field.dataType, TimestampNTZType):
             cols.append(F.to_timestamp_ntz(F.col(f"`{src}`"), F.lit(CSV_TIMESTAMP_FORMAT)).alias(field.name))
+        elif isinstance(field.dataType, StringType):
+            cols.append(F.regexp_replace(F.col(f"`{src}`"), r"^\\(\\+N)\z", "$1").alias(field.name))
         else:
             cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
     return raw.select(*cols)
