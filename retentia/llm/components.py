@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentia.llm.storage import stored
+from retentia.llm.storage import BROADCAST_ROWS, stored
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -20,16 +20,18 @@ def component_roots(links: DataFrame) -> DataFrame:
     neighbours to the smallest.  Both keep the components and pull every node
     towards the smallest; long chains halve in each turn.  Neighbours are
     reduced to a minimum before they are shuffled, so a node with very many
-    links is no burden on one task.
+    links is no burden on one task.  The minima are broadcast while the counted
+    links are few, and shuffled otherwise.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")))
     before, now = None, _state(edges)
     while now != before:
+        sent = F.broadcast if now[0] <= BROADCAST_ROWS else (lambda minima: minima)
         both = edges.union(edges.select(F.col("root"), F.col("node"))).toDF("node", "next")
         least = both.groupBy("node").agg(F.least(F.min("next"), F.first("node")).alias("least"))
-        tied = both.join(least, "node").where("next > node").select(F.col("next").alias("node"), F.col("least").alias("root"))
+        tied = both.join(sent(least), "node").where("next > node").select(F.col("next").alias("node"), F.col("least").alias("root"))
         lowest = tied.groupBy("node").agg(F.min("root").alias("least"))
-        edges = stored(tied.join(lowest, "node").select(
+        edges = stored(tied.join(sent(lowest), "node").select(
             F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node"),
             F.col("least").alias("root")).distinct())
         before, now = now, _state(edges)
