@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: Words are hashed in runs of about this many bytes, which bounds the sums held at once.
 HASHED_BYTES = 1 << 18
 
