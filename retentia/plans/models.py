@@ -8,9 +8,9 @@ workspace of that folder: the saved churn model, the published
 frames they are fitted on are written to the shared folder first, so a lost
 executor only costs the recomputation of its partitions.
 
-Tree counts: the library defaults are 500 boosted trees and 200 trees per
-forest.  The registered jobs pass ``JOB_SETTINGS`` (fewer boosted trees), sized
-so a nightly run stays interactive on one machine.
+Every job fits 500 boosted trees of depth 5 and forests of 200 trees of depth 8
+unless it is given other ``ModelSettings``.  A saved model is a version of its
+own, which becomes current only when it is complete.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from retentia.plans.modelprep import training_view, treatment_outcome
 from retentia.plans.reports import global_importance, materialize
 from retentia.sources.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UPLIFT_NUMERIC_FEATURES
 from retentia.sources.tables import read_source
-from retentia.sources.workspace import Workspace
+from retentia.sources.workspace import Workspace, folder_state
 
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ class ModelSettings:
 
 
 DEFAULT_SETTINGS = ModelSettings()
-JOB_SETTINGS = ModelSettings(churn_trees=20, forest_trees=200, forest_depth=6)
+HOLDOUT_FRACTION = 0.2
 
 
 def fit_input(df: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def train_and_evaluate(labelled: DataFrame, label_col: str, settings: ModelSetti
 
     Returns model, encoder, the split frame and the one-row metrics frame.
     """
-    split = fit_input(ranking.stratified_split(labelled, label_col, "user_id", 0.2, settings.seed))
+    split = fit_input(ranking.stratified_split(labelled, label_col, "user_id", HOLDOUT_FRACTION, settings.seed))
     train = split.where(F.col("split") == "train")
     model, encoder = churn.fit_churn_model(train, label_col, CATEGORICAL_FEATURES, NUMERIC_FEATURES,
                                            _estimator(settings))
@@ -83,7 +83,7 @@ def publish_scores(ws: Workspace, scores: DataFrame, name: str = "predictions")
     return ws.publish(bucketed.select("user_id", "churn_proba", "risk_bucket"), "clean", name)
 
 
-def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTINGS,
+def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS,
                             as_of: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Train the churn classifier, store holdout metrics and the model, publish every user's score."""
     ws = Workspace.for_source(spark, root)
@@ -92,33 +92,53 @@ def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSetti
     model, encoder, _, report = train_and_evaluate(labelled, "is_churn", settings)
     report = ws.publish(report, "clean", "churn_holdout_metrics")
     log.info("churn holdout quality: %s", report.first().asDict())
-    churn.save_churn_model(spark, model, encoder, ws.model("churn"))
+    folder = ws.new_model_version("churn")
+    churn.save_churn_model(spark, model, encoder, folder)
+    ws.release_model(spark, "churn", folder)
     scores = churn.predict_churn(model, training)
     return publish_scores(ws, scores)
 
 
-def _ensure_churn_model(spark: SparkSession, root: str) -> Workspace:
+def _ensure_churn_model(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Workspace:
     ws = Workspace.for_source(spark, root)
-    if not ws.exists(spark, f"{ws.model('churn')}/pipeline") or \
-            not ws.has_table(spark, "clean", "churn_holdout_metrics"):
-        churn_train_and_publish(spark, root)
+    if ws.current_model(spark, "churn") is None:
+        churn_train_and_publish(spark, root, settings)
     return ws
 
 
-def churn_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """Holdout quality of the stored churn model (trained first if there is none)."""
-    ws = _ensure_churn_model(spark, root)
-    return ws.read(spark, "clean", "churn_holdout_metrics")
+def churn_holdout_evaluation(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Quality of the saved churn model on the users its training left out (trained first if there is none).
 
+    The seeded split is made again from the tables as they are now.
+    """
+    ws = _ensure_churn_model(spark, root, settings)
+    model, _ = churn.load_churn_model(spark, ws.current_model(spark, "churn"))
+    labelled = materialize(training_view(spark, root).where(F.col("is_churn").isNotNull()))
+    split = ranking.stratified_split(labelled, "is_churn", "user_id", HOLDOUT_FRACTION, settings.seed)
+    holdout = churn.predict_churn(model, split.where(F.col("split") == "test"), keep=("user_id", "is_churn"))
+    return metrics.binary_metrics(materialize(holdout), "is_churn", "churn_proba", 0.5)
 
-def nightly_scoring(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
-    """Rebuild the snapshot for ``run_date``, score it with the saved model, replace predictions."""
-    ws = _ensure_churn_model(spark, root)
-    model, _ = churn.load_churn_model(spark, ws.model("churn"))
+
+def score_customers(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
+    """Rebuild the snapshot for ``run_date``, score it with the saved model, replace predictions.
+
+    Reads no labels and never trains: without a saved model it raises FileNotFoundError.
+    """
+    ws = Workspace.for_source(spark, root)
+    folder = ws.current_model(spark, "churn")
+    if folder is None:
+        raise FileNotFoundError(f"no churn model in {ws.model('churn')}; run churn_train_and_publish first")
+    model, _ = churn.load_churn_model(spark, folder)
     snap = build_snapshot(spark, root, as_of=str(run_date))
     return publish_scores(ws, churn.predict_churn(model, snap))
 
 
+def nightly_scoring(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
+    """``score_customers``, after training a model if this source has none yet."""
+    _ensure_churn_model(spark, root)
+    return score_customers(spark, root, run_date)
+
+
 def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
     users, events, purchases, exposures = read_inputs(spark, root, "users", "user_events", "purchases", "exposures")
     feats = snapshot.customer_snapshot(users, events, purchases, exposures, FORECAST_FEATURE_DATE)
@@ -127,7 +147,7 @@ def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
     return feats.join(future, "user_id", "left")
 
 
-def churn_forecast_model(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTINGS) -> DataFrame:
+def churn_forecast_model(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Leak-free churn forecast: features before 2024-05-15, rule label at 2024-06-29."""
     frame = materialize(forecast_frame(spark, root))
     model, _, _, report = train_and_evaluate(frame.where(F.col("future_churn").isNotNull()),
@@ -141,10 +161,11 @@ def churn_forecast_model(spark: SparkSession, root: str, settings: ModelSettings
 
 def _attributions(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> tuple[DataFrame, FeatureEncoder, DataFrame]:
     ws = _ensure_churn_model(spark, root)
-    model, encoder = churn.load_churn_model(spark, ws.model("churn"))
+    folder = ws.current_model(spark, "churn")
+    model, encoder = churn.load_churn_model(spark, folder)
     rows = materialize(training_view(spark, root, str(as_of)))
     encoded = churn.encoded_features(model, rows)
-    forest = explain.load_compiled_forest(spark, model, f"{ws.model('churn')}/pipeline", len(encoder.names))
+    forest = explain.load_compiled_forest(spark, model, f"{folder}/pipeline", len(encoder.names))
     attributions = explain.shap_values(encoded, forest)
     return attributions, encoder, rows
 
@@ -169,12 +190,24 @@ def shap_explain(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE
     glob = global_importance(attributions, encoder.names, "shap").select(
         "feature", F.col("abs_mean").alias("abs_mean_shap"))
     ws.publish(glob, "clean", "shap_global")
-    return ws.publish(top, "clean", "shap_top_features")
+    top = ws.publish(top, "clean", "shap_top_features")
+    ws.publish(_model_version(spark, ws), "clean", "shap_model")
+    return top
+
+
+def _model_version(spark: SparkSession, ws: Workspace) -> DataFrame:
+    return spark.createDataFrame([(ws.current_model(spark, "churn"),)], "model string")
+
+
+def _explained(spark: SparkSession, ws: Workspace) -> bool:
+    """Whether the published drivers belong to the current model."""
+    return ws.has_table(spark, "clean", "shap_model") and \
+        ws.read(spark, "clean", "shap_model").first() == _model_version(spark, ws).first()
 
 
 # ---------------------------------------------------------------- uplift
 
-def _uplift(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTINGS,
+def _uplift(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS,
             as_of: DateLike = SNAPSHOT_DATE) -> uplift.UpliftResult:
     frame = materialize(treatment_outcome(training_view(spark, root, str(as_of))))
     return uplift.estimate_uplift(
@@ -185,20 +218,21 @@ def _uplift(spark: SparkSession, root: str, settings: ModelSettings = JOB_SETTIN
     )
 
 
-def propensity_scores(spark: SparkSession, root: str) -> DataFrame:
+def propensity_scores(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Out-of-fold probability of campaign exposure per labelled user."""
-    return _uplift(spark, root).effects.select("user_id", "propensity")
+    return _uplift(spark, root, settings).effects.select("user_id", "propensity")
 
 
-def outcome_predictions(spark: SparkSession, root: str) -> DataFrame:
+def outcome_predictions(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Out-of-fold predicted retention under no exposure (g0) and exposure (g1)."""
-    return _uplift(spark, root).effects.select("user_id", "g0", "g1")
+    return _uplift(spark, root, settings).effects.select("user_id", "g0", "g1")
 
 
-def uplift_estimate(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> DataFrame:
+def uplift_estimate(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE,
+                    settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each labelled user's uplift on retention with a quintile bucket; replaces ``uplift_effects``."""
     ws = Workspace.for_source(spark, root)
-    result = _uplift(spark, root, as_of=as_of)
+    result = _uplift(spark, root, settings, as_of)
     ws.publish(
         spark.createDataFrame([("clipped_propensities", float(result.clipped))], "measure string, value double"),
         "clean", "uplift_diagnostics")
@@ -208,17 +242,18 @@ def uplift_estimate(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_D
 
 
 
-def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE,
+                  settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One entry point for a run date: raw load, clean layer, training (first run) or scoring,
     explanations, uplift and every report table; returns a row count per published table.
 
-    Each finished step leaves a marker for the run date in the workspace, so a
-    run restarted after a stop skips the steps already done and resumes with
-    the first unfinished one.  Every step replaces its own tables, so
+    Each finished step leaves a marker for the run date and the state of the
+    landed files in the workspace, so a run restarted after a stop resumes with
+    the first unfinished step, and changed files are worked on anew.  Every step replaces its own tables, so
     repeating a step is harmless.
     """
     ws = Workspace.for_source(spark, root)
-    markers = f"{ws.root}/runs/daily-{run_date}"
+    markers = f"{ws.root}/runs/daily-{run_date}-{folder_state(spark, root)}"
 
     def step(name: str, work) -> None:
         marker = f"{markers}/{name}.done"
@@ -229,12 +264,12 @@ def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_
 
     step("raw_load", lambda: io.load_raw(spark, root, ws))
     step("features", lambda: features.feature_refresh(spark, root, str(run_date)))
-    if ws.exists(spark, f"{ws.model('churn')}/pipeline"):
-        step("scoring", lambda: nightly_scoring(spark, root, run_date))
+    if ws.current_model(spark, "churn"):
+        step("scoring", lambda: score_customers(spark, root, run_date))
     else:
-        step("training", lambda: churn_train_and_publish(spark, root, as_of=run_date))
+        step("scoring", lambda: churn_train_and_publish(spark, root, settings, run_date))
     step("explain", lambda: shap_explain(spark, root, run_date))
-    step("uplift", lambda: uplift_estimate(spark, root, run_date))
+    step("uplift", lambda: uplift_estimate(spark, root, run_date, settings))
     step("reports", lambda: publish_reports(spark, root, ws, run_date))
     tables = [("clean", "customer_snapshot"), ("clean", "predictions"), ("clean", "shap_global"),
               ("clean", "shap_top_features"), ("clean", "uplift_effects"), ("reports", "kpi_measures"),
@@ -269,16 +304,19 @@ def publish_reports(spark: SparkSession, root: str, ws: Workspace, run_date: Dat
 
 
 def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
-    """Model monitoring: per risk bucket of the published churn scores, the number of users,
-    the mean predicted probability and the churn rate observed in the labels."""
+    """Model monitoring: per risk bucket of the published churn scores, its users, and over those
+    that the model's training left out their number, mean predicted probability and observed churn rate."""
     ws = _ensure_churn_model(spark, root)
     predictions = ws.read(spark, "clean", "predictions")
     (flags,) = read_inputs(spark, root, "churn_flags")
-    labelled = predictions.join(cleaning.dedup_labels(flags), "user_id", "left")
-    return labelled.groupBy("risk_bucket").agg(
+    labelled = materialize(features.dim_users(spark, root).select("user_id").join(cleaning.dedup_labels(flags), "user_id")
+                           .where(F.col("is_churn").isNotNull()).select("user_id", "is_churn"))
+    split = ranking.stratified_split(labelled, "is_churn", "user_id", HOLDOUT_FRACTION, DEFAULT_SETTINGS.seed)
+    joined = predictions.join(split.where(F.col("split") == "test").select("user_id", "is_churn"), "user_id", "left")
+    return joined.groupBy("risk_bucket").agg(
         F.count("user_id").alias("users"),
-        F.count("is_churn").alias("labelled_users"),
-        F.avg("churn_proba").alias("mean_churn_proba"),
+        F.count("is_churn").alias("holdout_users"),
+        F.avg(F.when(F.col("is_churn").isNotNull(), F.col("churn_proba"))).alias("mean_churn_proba"),
         F.avg("is_churn").cast("double").alias("observed_churn_rate"),
     )
 
@@ -287,7 +325,7 @@ def churn_reason_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Per region: how often each encoded feature is the strongest driver of a high-risk
     customer's churn score, as a share of the region's high-risk customers."""
     ws = _ensure_churn_model(spark, root)
-    if not ws.has_table(spark, "clean", "shap_top_features"):
+    if not _explained(spark, ws):
         shap_explain(spark, root)
     high = ws.read(spark, "clean", "predictions").where(reports_ops.is_high_risk(F.col("risk_bucket")))
     regions = features.dim_users(spark, root).select("user_id", "region")

@@ -60,6 +60,19 @@ class Workspace:
     def model(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
+    def new_model_version(self, name: str) -> str:
+        """A folder to save a model in; ``release_model`` makes it the current one."""
+        return f"{self.model(name)}/{_new_version()}"
+
+    def release_model(self, spark: SparkSession, name: str, folder: str) -> None:
+        """Name a completely saved folder as the model's current version."""
+        _write_text(spark, f"{self.model(name)}/_CURRENT", folder.rsplit("/", 1)[1])
+
+    def current_model(self, spark: SparkSession, name: str) -> str | None:
+        """The folder of the model's current version, None if none was ever completed."""
+        pointer = f"{self.model(name)}/_CURRENT"
+        return f"{self.model(name)}/{_read_text(spark, pointer)}" if self.exists(spark, pointer) else None
+
     def stream(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
@@ -67,7 +80,7 @@ class Workspace:
         """Replace one stored table with ``df`` and return a scan of the new version."""
         spark = df.sparkSession
         base = self.table(layer, name)
-        version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        version = _new_version()
         writer = df.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -88,6 +101,18 @@ class Workspace:
         return fs.exists(jpath)
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when files directly in ``path``, or in its tables' folders, come, go or grow."""
+    fs, jpath = _fs(spark, path)
+    tables = sorted((s.getPath().getName(), s.getModificationTime()) for s in fs.listStatus(jpath))
+    total = fs.getContentSummary(jpath)
+    return hashlib.sha1(repr((tables, total.getLength(), total.getFileCount())).encode()).hexdigest()[:12]
+
+
+def _new_version() -> str:
+    return f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -17,9 +17,11 @@ across stops and restarts:
   are absolute, not deltas, so a replay cannot double count.
 
 State is kept by Spark's state store under the checkpoint.  With
-``lateness=None`` it is exact and unbounded (every event id is remembered);
-a lateness such as ``"14 days"`` bounds the state with a watermark on
-``event_time`` at the price of dropping rows later than that.
+``lateness=None`` it is exact and unbounded (every event id is remembered).  A
+lateness such as ``"4 days"`` forgets an event id once later events arrived twice
+that long after it: the watermark follows ``ingested_at``, so an event that happened long ago still
+counts.  It must exceed the time within which events are delivered again, and
+files must be read in the order of arrival.
 """
 
 from __future__ import annotations
@@ -84,7 +86,8 @@ def read_merged_events(spark: SparkSession, target: str) -> DataFrame:
 def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Drop redelivered copies of an event (same ``event_id``) from a stream."""
     if lateness:
-        return stream.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
+        arriving = stream.withColumn("arrived", F.col("ingested_at").cast("timestamp")).withWatermark("arrived", lateness)
+        return arriving.dropDuplicatesWithinWatermark(["event_id"]).drop("arrived")
     return stream.dropDuplicates(["event_id"])
 
 
