@@ -2,7 +2,8 @@
 
 For each site the pages that contain a line are divided by all pages of the
 site.  Lines above a ratio are menus, notices and the like and are cut from
-every page of that site; the same line stays on sites where it is rare.
+every page of that site; the same line stays on sites where it is rare.  Copies
+of a page count once, or the text of a page with many copies would be boilerplate.
 """
 
 from __future__ import annotations
@@ -24,19 +25,21 @@ def _lines(text: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, site: str, text: str = "text", ratio: float = BOILERPLATE_RATIO,
-                      min_pages: int = MIN_PAGES) -> DataFrame:
+                      min_pages: int = MIN_PAGES, same_page: str | None = None) -> DataFrame:
     """One row per site that has boilerplate: site_key and the 64-bit hashes of its boilerplate lines.
 
-    A page counts once for a line that it repeats.  Lines without a word are
-    never boilerplate.  A site's array holds at most 1/ratio times the mean
+    A page counts once for a line that it repeats, and pages of a site with the
+    same text, or the same value of the column same_page, count as one page.
+    Lines without a word are never boilerplate.  A site's array holds at most 1/ratio times the mean
     number of lines of its pages.
     """
-    keyed = pages.select(_site_key(site).alias("site_key"), F.col(text).alias("text"))
-    counted = (keyed.select("site_key", F.explode(F.array_distinct(_lines(F.col("text")))).alias("line"))
+    page = F.xxhash64(text) if same_page is None else F.col(same_page)
+    keyed = pages.select(_site_key(site).alias("site_key"), F.col(text).alias("text"), page.alias("page"))
+    counted = (keyed.select("site_key", "page", F.explode(F.array_distinct(_lines(F.col("text")))).alias("line"))
                .where(F.col("line").rlike(SPACED_WORD))
-               .groupBy("site_key", F.xxhash64("line").alias("line_hash")).agg(F.count("*").alias("with_line"))
+               .groupBy("site_key", F.xxhash64("line").alias("line_hash")).agg(F.count_distinct("page").alias("with_line"))
                .where(F.col("with_line") >= min_pages))
-    totals = keyed.groupBy("site_key").agg(F.count("*").alias("site_pages"))
+    totals = keyed.groupBy("site_key").agg(F.count_distinct("page").alias("site_pages"))
     return (counted.join(totals, "site_key").where(F.col("with_line") > ratio * F.col("site_pages"))
             .groupBy("site_key").agg(F.sort_array(F.collect_set("line_hash")).alias("boilerplate")))
 
@@ -47,14 +50,15 @@ def _site_key(site: str) -> Column:
 
 
 def remove_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: float = BOILERPLATE_RATIO,
-                       min_pages: int = MIN_PAGES) -> DataFrame:
+                       min_pages: int = MIN_PAGES, same_page: str | None = None) -> DataFrame:
     """All pages and columns, with the boilerplate lines cut from the text column.
 
     Adds n_lines and n_removed.  Line order and all other lines stay as they
     are; a page of boilerplate only gets an empty text, and a null text stays
-    null with no lines.  Repeated pages count as pages of their own.
+    null with no lines.  same_page names a column that is equal on copies, if
+    more than those with the same text are to count as one page.
     """
-    found = stored(boilerplate_lines(pages, site, text, ratio, min_pages))
+    found = stored(boilerplate_lines(pages, site, text, ratio, min_pages, same_page))
     found = found.withColumnsRenamed({"site_key": "_site_key", "boilerplate": "_boilerplate"})
     lines, hashes = _lines(F.col(text)), F.col("_boilerplate")
     kept = F.when(hashes.isNull(), lines).otherwise(

@@ -130,6 +130,12 @@ def test_boilerplate_lines_go_where_they_are_common(spark):
     assert out[10] == ("Menu\nother", 2, 0) and out[11] == ("Menu", 1, 0)
 
 
+def test_copies_of_a_page_keep_their_lines(spark):
+    rows = [(i, "Menu\nsame\ntext" if i < 10 else f"Menu\nbody {i}", "a") for i in range(30)]
+    out = _rows(line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), "source"), "doc_id", "text")
+    assert out == {i: ("same\ntext" if i < 10 else f"body {i}",) for i in range(30)}
+
+
 def test_quality_model_tells_held_out_texts_apart(spark, data_dir):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     known = labels.where("doc_id % 2 = 0")
