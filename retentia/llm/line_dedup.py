@@ -16,8 +16,8 @@ from retentia.llm.texts import SPACED_WORD
 
 #: Lines on more than this share of a site's pages are boilerplate.
 BOILERPLATE_RATIO = 0.1
-#: A line on fewer pages is never boilerplate, so small sites keep their text.
-MIN_PAGES = 5
+#: A line on fewer different pages is never boilerplate: two pages may share a quotation, and a single one would lose all.
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:

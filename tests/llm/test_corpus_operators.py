@@ -136,6 +136,12 @@ def test_copies_of_a_page_keep_their_lines(spark):
     assert out == {i: ("same\ntext" if i < 10 else f"body {i}",) for i in range(30)}
 
 
+def test_small_sites_lose_their_menu(spark):
+    rows = [(i, f"Menu\nbody {i}", "four pages" if i < 4 else "two pages") for i in range(6)]
+    out = _rows(line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), "source"), "doc_id", "text")
+    assert out == {i: (f"body {i}" if i < 4 else f"Menu\nbody {i}",) for i in range(6)}
+
+
 def test_quality_model_tells_held_out_texts_apart(spark, data_dir):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     known = labels.where("doc_id % 2 = 0")
