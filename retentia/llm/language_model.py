@@ -1,16 +1,19 @@
 """Cross-entropy difference: how much more a text resembles a target corpus than the corpus at large.
 
 Two word-pair models, one of the target texts and one of all texts, have the
-same form and share one vocabulary: words and pairs of words are hashed into
-the same slots.  Their counts cover every text.  A text's score is the mean over
-its words of the target model's loss minus the background model's; the lower,
-the closer to the target.
+same form and share one vocabulary.  Their counts cover every text and every
+word and pair, told apart by 64-bit hashes.  A text's score is the mean over its
+words of the target model's loss minus the background model's; the lower, the
+closer to the target.
+
+The models are as large as the corpus needs and never in one place.  Texts are
+dealt into parts, and the hashes into ranges.  Each part sends every range the
+words and pairs that it holds, once, with their counts.  The range adds them up
+over all parts and answers with the sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,53 +22,80 @@ from pyspark.sql import functions as F
 from retentia.llm import wordarrays as wa
 from retentia.llm.storage import sized, stored
 
-#: Slots grow with the texts, a slot for this many bytes, between two bounds; the upper one bounds what executors hold.
-BYTES_PER_SLOT = 128
-MIN_SLOTS, MAX_SLOTS = 1 << 16, 1 << 21
+#: Bytes of text in a part, and bytes of text for each range of hashes; both bound what a task holds at once.
+PART_BYTES, RANGE_BYTES = 2_000_000, 8_000_000
 #: How many observations the single-word model is worth against the pairs that follow a word.
 BACKOFF = 20.0
 
+_COUNTS = "part long, pairs boolean, range long, target array<long>, background array<long>"
 
-def _slots(found: wa.Words, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, the places of words that follow another, and the slots of those pairs."""
-    hashes = found.hashes(lower=True)
-    low = np.uint64(slots - 1)
-    first, pairs = wa.windows(found, hashes, 2)
-    return (hashes & low).astype(np.int64), first + 1, (pairs & low).astype(np.int64) + slots
 
+def _column(table: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays(table[name].chunks) if table.num_rows else pa.array([], table.schema.field(name).type)
 
-def corpus_counts(documents: DataFrame, slots: int) -> DataFrame:
-    """How often words (slots from 0) and pairs (from slots) occur in target texts and in all: slot, target, background.
 
-    documents has text and is_target.  Each task adds up its own texts first.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = np.zeros(2 * slots, np.int64), np.zeros(2 * slots, np.int64)
-        for batch in batches:
-            for part in wa.slices(batch):
-                found = wa.words(part.column("text"))
-                single, second, pairs = _slots(found, slots)
-                chosen = part.column("is_target").to_numpy(zero_copy_only=False)[found.text_of]
-                for places, mine in ((single, chosen), (pairs, chosen[second])):
-                    np.add.at(background, places, 1)
-                    np.add.at(target, places[mine], 1)
-        used = np.flatnonzero(background)
-        for at in np.array_split(used, max(1, len(used) // 100_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(target[at]), pa.array(background[at])],
-                                             names=["slot", "target", "background"])
-
-    counted = documents.select("text", "is_target").mapInArrow(run, "slot long, target long, background long")
-    return counted.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _losses(counts: np.ndarray, single: np.ndarray, second: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Each word's negative log probability given the word before it."""
-    slots = len(counts) // 2
-    total = counts[:slots].sum()
-    p = (counts[single] + 1.0) / (total + slots)
-    before = counts[single[second - 1]]
-    p[second] = (counts[pairs] + BACKOFF * p[second]) / (before + BACKOFF)
-    return -np.log(p)
+def _grams(texts: pa.Array) -> tuple[wa.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, their hashes, the places of words that follow another, and the hashes of those pairs."""
+    found = wa.words(texts)
+    hashes = found.hashes(lower=True)
+    first, pairs = wa.windows(found, hashes, 2)
+    return found, hashes, first + 1, pairs
+
+
+def _held(bits: int):
+    """The distinct words and pairs of a part with their counts: a row per range of hashes, in ascending order."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+
+    def run(part: pa.Table) -> pa.Table:
+        found, hashes, second, pairs = _grams(_column(part, "text"))
+        chosen = _column(part, "is_target").to_numpy(zero_copy_only=False)[found.text_of]
+        tables = []
+        for is_pair, grams, mine in ((False, hashes, chosen), (True, pairs, chosen[second])):
+            keys, at = np.unique(grams, return_inverse=True)
+            bounds = pa.array(np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int32))
+            lists = (keys.view(np.int64), np.bincount(at[mine], minlength=len(keys)), np.bincount(at, minlength=len(keys)))
+            n = 1 << bits
+            tables.append(pa.table({
+                "part": pa.array(np.full(n, part["part"][0].as_py())), "pairs": pa.array(np.full(n, is_pair)), "range": pa.array(np.arange(n)),
+                **{c: pa.ListArray.from_arrays(bounds, pa.array(x)) for c, x in zip(("keys", "target", "background"), lists, strict=True)}}))
+        return pa.concat_tables(tables)
+    return run
+
+
+def _summed(held: pa.Table) -> pa.Table:
+    """The counts of a range's words or pairs over all parts, in each part's order; a row without a part has the totals."""
+    lists = {c: _column(held, c) for c in ("keys", "target", "background")}
+    keys, at = np.unique(lists["keys"].flatten().to_numpy(), return_inverse=True)
+    bounds = np.append(0, np.cumsum(lists["keys"].value_lengths().to_numpy()))
+    bounds = pa.array(np.append(bounds, bounds[-1] + 2).astype(np.int32))
+    columns = {"part": pa.concat_arrays([_column(held, "part"), pa.nulls(1, pa.int64())])}
+    for c in ("pairs", "range"):
+        columns[c] = pa.concat_arrays([_column(held, c), _column(held, c)[:1]])
+    for c in ("target", "background"):
+        sums = np.bincount(at, lists[c].flatten().to_numpy(), len(keys)).astype(np.int64)
+        columns[c] = pa.ListArray.from_arrays(bounds, pa.array(np.append(sums[at], [sums.sum(), len(keys)])))
+    return pa.table(columns)
+
+
+def _scored(totals: dict[str, int], vocabulary: int):
+    """Each text's mean losses, from a part's texts and the counts of its words and pairs."""
+    def run(part: pa.Table, counts: pa.Table) -> pa.Table:
+        found, hashes, second, pairs = _grams(_column(part, "text"))
+        counts = counts.sort_by([("pairs", "ascending"), ("range", "ascending")])
+        words, word_at = np.unique(hashes, return_inverse=True)
+        pair_at = np.unique(pairs, return_inverse=True)[1] + len(words)
+        means = []
+        for model, total in totals.items():
+            times = _column(counts, model).flatten().to_numpy()
+            single = times[word_at]
+            p = (single + 1.0) / (total + vocabulary)
+            p[second] = (times[pair_at] + BACKOFF * p[second]) / (single[second - 1] + BACKOFF)
+            sums = np.append(0.0, np.cumsum(-np.log(p)))
+            means.append(np.diff(sums[found.first]) / np.maximum(found.counts, 1))
+        empty = found.counts == 0
+        return pa.table([_column(part, "doc_id"), pa.array(found.counts), *(pa.array(x, mask=empty) for x in (*means, means[0] - means[1]))],
+                        names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
+    return run
 
 
 def score(documents: DataFrame, targets: DataFrame) -> DataFrame:
@@ -76,30 +106,19 @@ def score(documents: DataFrame, targets: DataFrame) -> DataFrame:
     model knows nothing and gives every word the same loss.
     """
     texts = documents.select("doc_id", "text")
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    slots = min(MAX_SLOTS, max(MIN_SLOTS, 1 << (int(size) // BYTES_PER_SLOT).bit_length()))
+    size = int(texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
+    bits = max(1, (size // RANGE_BYTES).bit_length())
     chosen = sized(stored(targets.select("doc_id").distinct().withColumn("is_target", F.lit(True))))
-    counted = corpus_counts(texts.join(chosen, "doc_id", "left").fillna({"is_target": False}), slots).toArrow()
-    counts = np.zeros((2, 2 * slots), np.float32)
-    counts[:, counted["slot"].to_numpy()] = [counted["target"].to_numpy(), counted["background"].to_numpy()]
-    shared = documents.sparkSession.sparkContext.broadcast(counts)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in wa.slices(batch):
-                found = wa.words(part.column("text"))
-                places = _slots(found, slots)
-                means = []
-                for model in shared.value:
-                    sums = np.append(0.0, np.cumsum(_losses(model, *places), dtype=np.float64))
-                    means.append(np.diff(sums[found.first]) / np.maximum(found.counts, 1))
-                empty = found.counts == 0
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(found.counts),
-                     *(pa.array(x, mask=empty) for x in (*means, means[0] - means[1]))],
-                    names=["doc_id", "n_words", "target_loss", "background_loss", "difference"])
-
-    return texts.mapInArrow(run, "doc_id long, n_words long, target_loss double, background_loss double, difference double")
+    parts = (texts.join(chosen, "doc_id", "left").fillna({"is_target": False})
+             .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(size // PART_BYTES + 1))).groupBy("part"))
+    held = parts.applyInArrow(_held(bits), _COUNTS + ", keys array<long>")
+    counts = stored(held.groupBy("pairs", "range").applyInArrow(_summed, _COUNTS))
+    # a row of totals holds the number of words and of different words
+    target, background, vocabulary = counts.where("part is null and not pairs").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("target")[0], F.col("background")[0], F.col("background")[1]))).first()
+    return parts.cogroup(counts.where("part is not null").groupBy("part")).applyInArrow(
+        _scored({"target": target, "background": background}, vocabulary),
+        "doc_id long, n_words long, target_loss double, background_loss double, difference double")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -165,6 +166,20 @@ def test_language_model_prefers_texts_like_its_target(spark):
     assert out[99] == (None,)
 
 
+def test_language_model_equals_plain_counts(documents, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_BYTES", 5_000)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 10_000)
+    words = [SPACED.findall(_lower(t or "")) for t in texts]
+    losses = []
+    for chosen in ([w for i, w in enumerate(words) if i % 3 == 0], words):
+        single, pairs = Counter(x for w in chosen for x in w), Counter(x for w in chosen for x in zip(w, w[1:]))
+        p = lambda x: (single[x] + 1) / (single.total() + len({x for w in words for x in w}))
+        loss = lambda a, x: -math.log(p(x) if a is None else (pairs[a, x] + 20 * p(x)) / (single[a] + 20))
+        losses.append([sum(map(loss, [None, *w], w)) / len(w) if w else None for w in words])
+    found = _rows(language_model.score(documents, documents.where("doc_id % 3 = 0")), "doc_id", "n_words", "target_loss", "background_loss")
+    assert found == {i: (len(w), *(x[i] if x[i] is None else pytest.approx(x[i]) for x in losses)) for i, w in enumerate(words)}
+
+
 def test_secret_model_learns_the_patterns_finds(spark):
     # the keys below are made up for this test
     rng = random.Random(1)
