@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from retentia.llm import wordarrays as wa
 from retentia.llm.components import component_roots
 from retentia.llm.storage import sized, stored
+from retentia.llm.texts import SPACED_WORD
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -116,8 +117,11 @@ def _whole(length: int):
 
 
 def exact_copies(documents: DataFrame) -> DataFrame:
-    """Documents whose text another has too: doc_id and same_as, the smallest id with that text."""
-    digests = documents.where("text is not null").select("doc_id", F.md5("text").alias("digest"))
+    """Documents whose text another has too: doc_id and same_as, the smallest id with that text.
+
+    Texts without a word are no copies of each other.
+    """
+    digests = documents.where(F.col("text").rlike(SPACED_WORD)).select("doc_id", F.md5("text").alias("digest"))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("same_as"), F.count("*").alias("n")).where("n > 1")
     return stored(digests.join(groups, "digest").where("doc_id <> same_as").select("doc_id", "same_as"))
 

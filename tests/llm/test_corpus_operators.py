@@ -34,7 +34,7 @@ def texts() -> list[str | None]:
             words[rng.randrange(len(words))] = f"new{i}"
         out.append(" ".join(words))
     out += [f"{prose(30)}\n{passage}\n{prose(20)}" for _ in range(6)]
-    return out + [prose(rng.randrange(10, 200)) for _ in range(15)]
+    return out + [prose(rng.randrange(10, 200)) for _ in range(15)] + ["", " \n\t "]
 
 
 @pytest.fixture(scope="module")
