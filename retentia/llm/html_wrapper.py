@@ -2,11 +2,12 @@
 
 Pages of one host share a template.  The page with the smallest id stands for
 its host; every other page's tree is aligned with it by simple tree matching.
-Places whose text is the same on nearly all pages are template, places whose
-text varies are slots, and the part of the tree with most of the varying text is
-the article.  Counts per place are summed over all pages of the host.  Parts
-that say what they are (menus, footers, adverts, forms and so on, by element or
-class) are left out beforehand.
+Places whose text is the same on nearly all pages are template, and places whose
+text varies are slots.  The article is the <article> or <main> element with most
+of the varying text; without one it is all that isn't template.  Counts per
+place are summed over all pages of the host.  Parts that say what they are
+(menus, footers, adverts, forms and so on, by element or class) are left out
+beforehand.
 """
 
 from __future__ import annotations
@@ -214,17 +215,23 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _article(pattern: Pattern, seen: dict[int, tuple[int, int, int]]) -> tuple[int, set[int]]:
-    """The number of the place that holds the article, and those of template places."""
+    """The number of the place that holds the article, and those of template places.
+
+    The way to an <article> or <main> leads through containers with most of the
+    varying text.  If it leads to none, the article is the whole page without its template.
+    """
     constant = {k for k, (pages, same, _) in seen.items() if pages >= TEMPLATE_PAGES and same >= TEMPLATE_SHARE * pages}
     varying = lambda p: 0 if p.number in constant else seen.get(p.number, (0, 0, 0))[2]
-    place = pattern
+    place = found = pattern
     while True:
         tag = place.kind.split(".")[0]
         named = [p for p in place.parts if p.kind.split(".")[0] in ("article", "main")]
         inner = named or [p for p in place.parts if p.kind.split(".")[0] in _CONTAINERS and varying(p) > 0.8 * varying(place)]
         if tag == "article" or not inner or (len(named) > 1 and not any(map(varying, named))):
-            return place.number, constant
+            return found.number, constant
         place = max(inner, key=varying)
+        if place.kind.split(".")[0] in ("article", "main"):
+            found = place
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

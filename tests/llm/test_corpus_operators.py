@@ -226,6 +226,17 @@ def test_wrapper_finds_the_article_without_a_named_element(spark):
     assert out[90] == ("",) and out[91] == ("",) and out[92] == ("5 < 6",)
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_wrapper_keeps_title_lead_and_end_beside_the_largest_part(spark, tag):
+    page = lambda i: (f"<body><div class=top>Our site</div><{tag}><h1>Title {i}</h1><div class=lead>Lead {i}</div>"
+                      f"<div class=content><p>{f'Long text {i} ' * 50}</p></div><div class=end>End {i}</div></{tag}></body>")
+    rows = [(i, f"http://{'a' if i else 'b'}.example/x", page(i)) for i in range(30)]
+    out = _rows(html_wrapper.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id", "text")
+    whole = lambda i: " ".join([f"Title {i} Lead {i}", *[f"Long text {i}"] * 50, f"End {i}"])
+    assert {i: out[i][0] for i in range(1, 30)} == {i: whole(i) for i in range(1, 30)}
+    assert out[0][0].endswith(whole(0))
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
