@@ -53,17 +53,46 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Node:
     """An element with its content in order: texts and elements."""
 
     tag: str
     names: frozenset[str] = frozenset()
     content: list = field(default_factory=list)
+    wraps_article: bool = False
 
     @property
     def left_out(self) -> bool:
-        return self.tag in _LEFT_OUT or (self.tag not in ("html", "body", "article", "main") and not self.names.isdisjoint(_LEFT_OUT_NAMES))
+        return self.tag in _LEFT_OUT or (self.tag not in ("html", "body", "article", "main") and not self.wraps_article
+                                         and not self.names.isdisjoint(_LEFT_OUT_NAMES))
+
+
+def _mark_wrappers(root: Node) -> None:
+    """Mark the elements around the article, which may be named after a part beside it ("has-sidebar").
+
+    These are the elements around the longest <article> and the longest <main>,
+    and those with over half the text of the innermost of these or, without one, of the page.
+    """
+    sizes: list[tuple[int, tuple[Node, ...]]] = []
+
+    def measure(node: Node, around: tuple[Node, ...]) -> int:
+        path = (*around, node)
+        size = sum(len(x.strip()) if isinstance(x, str) else measure(x, path) for x in node.content
+                   if isinstance(x, str) or x.tag not in _LEFT_OUT)
+        sizes.append((size, path))
+        return size
+
+    scope = measure(root, ()), (root,)
+    for tag in ("main", "article"):
+        named = max((s for s in sizes if s[1][-1].tag == tag and s[0]), key=lambda s: s[0], default=None)
+        if named:
+            scope = named
+            for node in named[1]:
+                node.wraps_article = True
+    for size, path in sizes:
+        if 2 * size > scope[0] and scope[1][-1] in path:
+            path[-1].wraps_article = True
 
 
 def parse(page: str) -> Node:
@@ -101,6 +130,7 @@ def parse(page: str) -> Node:
             at = end.end() if end else len(page)
         elif tag not in _VOID:
             open_nodes.append(node)
+    _mark_wrappers(root)
     return root
 
 

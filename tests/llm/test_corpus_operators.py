@@ -237,6 +237,16 @@ def test_wrapper_keeps_title_lead_and_end_beside_the_largest_part(spark, tag):
     assert out[0][0].endswith(whole(0))
 
 
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<main><div class='post no-comments'>{}</div></main>", "<p>{}</p>"])
+def test_wrapper_reads_an_article_inside_an_element_named_after_its_neighbour(spark, inner):
+    text = lambda i: f"Title {i} and a text {i} that is longer than what stands beside it"
+    page = lambda i: (f"<body><div class='content has-sidebar'>{inner.format(text(i))}<div class=sidebar>Buy {i}</div></div>"
+                      f"<div class=related>Next {i}</div></body>")
+    rows = [(i, "http://a.example/x", page(i)) for i in range(30)]
+    out = _rows(html_wrapper.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id", "text")
+    assert out == {i: (text(i),) for i in range(30)}
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
