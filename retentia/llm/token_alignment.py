@@ -12,6 +12,7 @@ together, for example to carry embeddings over from one vocabulary to the other.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,8 +20,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,13 @@ from retentia.llm import wordarrays as wa
 from retentia.llm.storage import BROADCAST_ROWS, stored
 
 
+#: How the byte-level vocabulary's texts are split before their bytes are merged.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
 @dataclass(frozen=True)
 class Encoders:
-    """A byte-level BPE (a file of the tokenizers library) and a piece model (of sentencepiece), as file contents.
+    """A byte-level BPE (a JSON file whose ids follow the order of its merges) and a sentencepiece model, as file contents.
 
     They travel to the executors, which need no copy of the files, and are loaded once per Python worker.
     """
@@ -47,11 +53,9 @@ class Encoders:
         return {"byte_level": self.byte_level, "pieces": self.pieces}  # not what was loaded from them
 
     @cached_property
-    def _a(self) -> tokenizers.Tokenizer:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
-        encoder = tokenizers.Tokenizer.from_str(self.byte_level.decode())
-        encoder.encode_special_tokens = True
-        return encoder
+    def _a(self) -> tiktoken.Encoding:
+        ranks = {spelled: i for i, spelled in enumerate(self.bytes_a) if spelled}
+        return tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     @cached_property
     def _b(self) -> sentencepiece.SentencePieceProcessor:
@@ -63,9 +67,11 @@ class Encoders:
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in set(shown)]
         byte_of = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-        spelled = [b""] * self._a.get_vocab_size()
-        for entry, i in self._a.get_vocab(with_added_tokens=False).items():
-            spelled[i] = bytes(byte_of[c] for c in entry) if set(entry) <= byte_of.keys() else entry.encode()
+        file = json.loads(self.byte_level)
+        entries = file["model"]["vocab"]
+        spelled = [b""] * (max(entries.values()) + 1)
+        for entry in entries.keys() - {t["content"] for t in file["added_tokens"]}:
+            spelled[entries[entry]] = bytes(byte_of[c] for c in entry)
         return spelled
 
     @cached_property
@@ -78,14 +84,11 @@ class Encoders:
         return tuple(np.array([len(x) for x in spelled]) for spelled in (self.bytes_a, self.bytes_b))
 
     def encode(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
-        """Both sequences of ids per text; none where they don't spell a space and the text."""
-        a = [e.ids for e in self._a.encode_batch_fast([f" {t or ''}" for t in texts], add_special_tokens=False)]
-        b = self._b.encode([t or "" for t in texts], num_threads=1)
+        """Both sequences of ids per text; none where the pieces don't spell a space and the text, as bytes always do."""
         out = []
-        for text, x, y in zip(texts, a, b, strict=True):
-            whole = f" {text}".encode() if text else None
-            same = whole == b"".join([self.bytes_a[i] for i in x]) == b"".join([self.bytes_b[i] for i in y])
-            out.append((x, y) if same else ([], []))
+        for text, b in zip(texts, self._b.encode([t or "" for t in texts], num_threads=1), strict=True):
+            same = text and f" {text}".encode() == b"".join([self.bytes_b[i] for i in b])
+            out.append((self._a.encode_ordinary(f" {text}"), b) if same else ([], []))
         return out
 
 
@@ -145,34 +148,36 @@ def _aligned(texts: list[str | None], encoders: Encoders) -> list[pa.Array]:
     at_a, at_b = (np.array(x, np.int64) for x in links(ends[0].tolist(), ends[1].tolist()))
     last = np.flatnonzero(ends[0][at_a] == ends[1][at_b])
     group_a, group_b = (np.append(0, at[last] + 1) for at in (at_a, at_b))
-    groups = pa.StructArray.from_arrays(
-        [_lists(bounds, pa.array(x.astype(np.int32))) for bounds, x in zip((group_a, group_b), ids, strict=True)], ["a", "b"])
+    sides = [pc.binary_join(_lists(bounds, pa.array(x).cast(pa.string())), ",") for bounds, x in zip((group_a, group_b), ids, strict=True)]
+    group_bounds = np.searchsorted(group_a, first[0])
+    groups = pc.binary_join(_lists(group_bounds, pc.binary_join_element_wise(*sides, "|")), ";")
     text_of = np.searchsorted(first[0], at_a, "right") - 1
     wide = np.int64(len(encoders.bytes_a)), np.int64(len(encoders.bytes_b))
     keys, times = np.unique((text_of * wide[0] + ids[0][at_a]) * wide[1] + ids[1][at_b], return_counts=True)
     linked = pa.StructArray.from_arrays(
         [pa.array(x.astype(np.int32)) for x in (keys // wide[1] % wide[0], keys % wide[1], times)], ["a", "b", "n"])
-    return [_lists(np.searchsorted(group_a, first[0]), groups),
+    return [*(pa.array(np.diff(bounds)) for bounds in (*first, group_bounds)), groups,
             _lists(np.searchsorted(keys // wide[1] // wide[0], np.arange(len(texts) + 1)), linked)]
 
 
 def align(documents: DataFrame, encoders: Encoders) -> DataFrame:
-    """Per document: doc_id, groups and links.
+    """Per document: doc_id, n_a, n_b, n_groups, groups and links.
 
     groups are the smallest runs of ids a and b that cover the same bytes, in
-    order; links are the distinct pairs of ids that share bytes, each with n,
+    order, as in ``a1,a2|b1;a3|b2,b3``; links are the distinct pairs of ids that share bytes, each with n,
     how often.  Both are empty for a text that is null or empty, or that one of the
     tokenizers doesn't spell out byte by byte.  Rows may repeat, and other columns don't matter.
     """
     shared = documents.sparkSession.sparkContext.broadcast(encoders)
+    sizes = ("n_a", "n_b", "n_groups")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in wa.slices(batch):
                 columns = _aligned(part.column("text").to_pylist(), shared.value)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "groups", "links"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", *sizes, "groups", "links"])
 
-    schema = "doc_id long, groups array<struct<a array<int>, b array<int>>>, links array<struct<a int, b int, n int>>"
+    schema = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<struct<a int, b int, n int>>"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -203,14 +208,10 @@ def alignment_strength(aligned: DataFrame) -> DataFrame:
     n_best counts links whose pair is the most common one of its id b, ties
     included; count_sum adds up the links' pair counts.
     """
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    spelled = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
-    total = lambda column, size: F.aggregate(column, F.lit(0).cast("long"), lambda x, y: x + size(y))
+    n_links = F.aggregate("links", F.lit(0).cast("long"), lambda n, x: n + x["n"])
     rows = stored(aligned.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id",
-        total("groups", lambda g: F.size(g["a"])).alias("n_a"), total("groups", lambda g: F.size(g["b"])).alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"), total("links", lambda x: x["n"]).alias("n_links"),
-        F.when(F.size("groups") > 0, F.sha2(spelled, 256)).otherwise("").alias("groups_sha256"), "links"))
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", n_links.alias("n_links"),
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links"))
     linked = rows.select("row", F.inline("links"))
     sums = with_pair_counts(linked, stored(pair_counts(linked))).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("n"))).alias("n_best"), F.sum(F.col("n") * F.col("times")).alias("count_sum"))
