@@ -24,6 +24,8 @@ from retentia.llm import wordarrays as wa
 TRAINING_ROWS = 3000
 #: Hash slots of each kind of n-gram.
 SLOTS = 1 << 17
+#: Features worked through at once while fitting.
+BLOCK_FEATURES = 250_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -133,26 +135,34 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Q
     good = table["quality"].to_numpy().astype(float)
     if len(set(good)) < 2:
         return None
-    slots, share = (table[c].combine_chunks() for c in ("slots", "share"))
-    lengths = np.diff(slots.offsets.to_numpy())
-    return _fit(slots.flatten().to_numpy(), share.flatten().to_numpy(), lengths, good)
+    slots, share = (pa.concat_arrays(table[c].chunks) for c in ("slots", "share"))
+    del table
+    return _fit(slots.flatten().to_numpy(), share.flatten().to_numpy(), slots.value_lengths().to_numpy(), good)
 
 
 def _fit(slots: np.ndarray, share: np.ndarray, lengths: np.ndarray, good: np.ndarray, steps: int = 80) -> QualityModel:
-    row = np.repeat(np.arange(len(good)), lengths)
+    """Gradient steps over all texts, worked through in blocks so that little is held beside the features."""
     train = np.arange(len(good)) % 5 > 0
     if len(set(good[train])) < 2 or len(set(good[~train])) < 2:
         train[:] = True
     balance = np.where(good > 0, 0.5 / max(good[train].sum(), 1), 0.5 / max((1 - good)[train].sum(), 1)) * train
     weights, squares, bias = np.zeros(3 * SLOTS, np.float32), np.full(3 * SLOTS, 1e-12, np.float32), 0.0
+    bounds = np.append(0, np.cumsum(lengths))
+    blocks = np.unique(np.append(np.searchsorted(bounds, np.arange(0, bounds[-1], BLOCK_FEATURES)), len(good)))
     score = np.zeros(len(good))
     for _ in range(steps):
-        miss = balance * (1 / (1 + np.exp(-np.clip(score + bias, -50, 50))) - good)
-        slope = np.bincount(slots, weights=share * miss[row], minlength=len(weights)).astype(np.float32) + 1e-7 * weights
+        miss = (balance * (1 / (1 + np.exp(-np.clip(score + bias, -50, 50))) - good)).astype(np.float32)
+        slope = 1e-7 * weights
+        for first, last in zip(blocks, blocks[1:], strict=False):
+            part = slice(bounds[first], bounds[last])
+            slope += np.bincount(slots[part], share[part] * np.repeat(miss[first:last], lengths[first:last]), len(weights))
         squares += slope * slope
         weights -= 2.0 * slope / np.sqrt(squares)
-        bias -= miss.sum()
-        score = np.bincount(row, weights=weights[slots] * share, minlength=len(good))
+        bias -= float(miss.sum())
+        for first, last in zip(blocks, blocks[1:], strict=False):
+            part = slice(bounds[first], bounds[last])
+            row = np.repeat(np.arange(last - first), lengths[first:last])
+            score[first:last] = np.bincount(row, weights[slots[part]] * share[part], last - first)
     held = ~train if (~train).any() else train
     return QualityModel(weights, *_calibrate(score[held], good[held]))
 
