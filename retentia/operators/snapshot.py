@@ -59,12 +59,6 @@ def _with_as_of(df: DataFrame, day_col: Column | None, dates: list, bounded: boo
     return df.withColumn("as_of", F.explode(arr))
 
 
-def _bounded_events(events: DataFrame, dates: list, bounded: bool) -> DataFrame:
-    if bounded:
-        return events.where(F.col("event_time") < midnight_lit(max(dates)))
-    return events
-
-
 def event_summary(
     events: DataFrame,
     as_of: DateLike | Sequence[DateLike],
@@ -75,10 +69,11 @@ def event_summary(
 
     Built from the daily activity fact in one aggregate.  With ``bounded``
     only days before ``as_of`` count; the window totals are NULL when no day
-    falls in the window.
+    falls in the window.  An event's first arrival is chosen before its date is
+    looked at, so a later copy with another time changes nothing.
     """
     dates = _dates(as_of)
-    activity = user_day_activity(_bounded_events(events, dates, bounded))
+    activity = user_day_activity(events)
     tagged = _with_as_of(activity, F.col("day"), dates, bounded)
     in_window = F.col("day") >= F.date_sub(F.col("as_of"), days)
     if bounded:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from retentia.operators import cleaning, encoding, facts, metrics, ranking, reports, snapshot
 from retentia.operators.linear import normal_equations, solve_min_norm
 from retentia.plans.features import SNAPSHOT_DATE, read_inputs, build_snapshot
-from retentia.plans.reports import materialize, snapshot_encoder
+from retentia.plans.reports import snapshot_encoder
 from retentia.sources.schemas import CATEGORICAL_FEATURES, UPLIFT_NUMERIC_FEATURES
+from retentia.sources.workspace import materialize
 
 
 def training_view(spark: SparkSession, root: str, as_of: str = SNAPSHOT_DATE) -> DataFrame:

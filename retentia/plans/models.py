@@ -8,7 +8,7 @@ workspace of that folder: the saved churn model, the published
 frames they are fitted on are written to the shared folder first, so a lost
 executor only costs the recomputation of its partitions.
 
-Every job fits 500 boosted trees of depth 5 and forests of 200 trees of depth 8
+Every job fits 500 boosted trees of depth 5 and forests of 200 trees without a depth limit
 unless it is given other ``ModelSettings``.  A saved model is a version of its
 own, which becomes current only when it is complete.
 """
@@ -18,21 +18,21 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentia.functions.dates import DateLike
-from retentia.operators import churn, cleaning, explain, labels, metrics, ranking, snapshot, uplift
+from retentia.operators import boosting, cleaning, explain, labels, metrics, ranking, snapshot, uplift
 from retentia.operators import reports as reports_ops
+from retentia.operators.boosting import BoostedTrees, BoostingSettings
 from retentia.operators.encoding import FeatureEncoder, top_k_by_magnitude
 from retentia.plans import features, io
 from retentia.plans.features import FORECAST_FEATURE_DATE, SNAPSHOT_DATE, read_inputs, build_snapshot
 from retentia.plans.modelprep import training_view, treatment_outcome
-from retentia.plans.reports import global_importance, materialize
+from retentia.plans.reports import global_importance
 from retentia.sources.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UPLIFT_NUMERIC_FEATURES
 from retentia.sources.tables import read_source
-from retentia.sources.workspace import Workspace, folder_state
+from retentia.sources.workspace import Workspace, folder_state, materialize
 
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,6 @@ class ModelSettings:
     churn_depth: int = 5
     churn_rate: float = 0.05
     forest_trees: int = 200
-    forest_depth: int = 8
     seed: int = 42
 
 
@@ -52,29 +51,26 @@ DEFAULT_SETTINGS = ModelSettings()
 HOLDOUT_FRACTION = 0.2
 
 
-def fit_input(df: DataFrame) -> DataFrame:
-    """Materialise a frame that an iterative fit scans many times, over at least one file per core."""
-    return materialize(df, min_partitions=df.sparkSession.sparkContext.defaultParallelism)
+def fit_churn_model(train: DataFrame, label_col: str, settings: ModelSettings) -> BoostedTrees:
+    """Boosted trees on the churn features of labelled users."""
+    return boosting.fit(train, label_col, CATEGORICAL_FEATURES, NUMERIC_FEATURES, settings=BoostingSettings(
+        trees=settings.churn_trees, depth=settings.churn_depth, rate=settings.churn_rate, seed=settings.seed))
 
 
-def _estimator(settings: ModelSettings):
-    return churn.churn_estimator(trees=settings.churn_trees, depth=settings.churn_depth,
-                                 rate=settings.churn_rate, seed=settings.seed)
+def predict_churn(model: BoostedTrees, df: DataFrame, *keep: str) -> DataFrame:
+    """Per user the model's churn probability, with the columns to keep."""
+    return boosting.predict(model, df, ["user_id", *keep], "churn_proba")
 
 
-def train_and_evaluate(labelled: DataFrame, label_col: str, settings: ModelSettings
-                       ) -> tuple[PipelineModel, FeatureEncoder, DataFrame, DataFrame]:
+def train_and_evaluate(labelled: DataFrame, label_col: str, settings: ModelSettings) -> tuple[BoostedTrees, DataFrame, DataFrame]:
     """Stratified 80/20 split, fit on the training part, holdout metrics.
 
-    Returns model, encoder, the split frame and the one-row metrics frame.
+    Returns the model, the split frame and the one-row metrics frame.
     """
-    split = fit_input(ranking.stratified_split(labelled, label_col, "user_id", HOLDOUT_FRACTION, settings.seed))
-    train = split.where(F.col("split") == "train")
-    model, encoder = churn.fit_churn_model(train, label_col, CATEGORICAL_FEATURES, NUMERIC_FEATURES,
-                                           _estimator(settings))
-    holdout = churn.predict_churn(model, split.where(F.col("split") == "test"), keep=("user_id", label_col))
-    report = metrics.binary_metrics(holdout, label_col, "churn_proba", 0.5)
-    return model, encoder, split, report
+    split = materialize(ranking.stratified_split(labelled, label_col, "user_id", HOLDOUT_FRACTION, settings.seed))
+    model = fit_churn_model(split.where(F.col("split") == "train"), label_col, settings)
+    holdout = predict_churn(model, split.where(F.col("split") == "test"), label_col)
+    return model, split, metrics.binary_metrics(holdout, label_col, "churn_proba", 0.5)
 
 
 def publish_scores(ws: Workspace, scores: DataFrame, name: str = "predictions") -> DataFrame:
@@ -89,14 +85,14 @@ def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSetti
     ws = Workspace.for_source(spark, root)
     training = materialize(training_view(spark, root, str(as_of)))
     labelled = training.where(F.col("is_churn").isNotNull())
-    model, encoder, _, report = train_and_evaluate(labelled, "is_churn", settings)
+    model, split, report = train_and_evaluate(labelled, "is_churn", settings)
     report = ws.publish(report, "clean", "churn_holdout_metrics")
     log.info("churn holdout quality: %s", report.first().asDict())
     folder = ws.new_model_version("churn")
-    churn.save_churn_model(spark, model, encoder, folder)
+    boosting.save(spark, model, folder)
+    split.where(F.col("split") == "test").select("user_id").write.parquet(f"{folder}/holdout")
     ws.release_model(spark, "churn", folder)
-    scores = churn.predict_churn(model, training)
-    return publish_scores(ws, scores)
+    return publish_scores(ws, predict_churn(model, training))
 
 
 def _ensure_churn_model(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Workspace:
@@ -109,17 +105,21 @@ def _ensure_churn_model(spark: SparkSession, root: str, settings: ModelSettings
 def churn_holdout_evaluation(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Quality of the saved churn model on the users its training left out (trained first if there is none).
 
-    The seeded split is made again from the tables as they are now.
+    Those users are saved with the model, so later labels don't move anyone into the holdout.
     """
     ws = _ensure_churn_model(spark, root, settings)
-    model, _ = churn.load_churn_model(spark, ws.current_model(spark, "churn"))
-    labelled = materialize(training_view(spark, root).where(F.col("is_churn").isNotNull()))
-    split = ranking.stratified_split(labelled, "is_churn", "user_id", HOLDOUT_FRACTION, settings.seed)
-    holdout = churn.predict_churn(model, split.where(F.col("split") == "test"), keep=("user_id", "is_churn"))
+    folder = ws.current_model(spark, "churn")
+    labelled = training_view(spark, root).where(F.col("is_churn").isNotNull()).join(holdout_users(spark, folder), "user_id", "left_semi")
+    holdout = predict_churn(boosting.load(spark, folder), labelled, "is_churn")
     return metrics.binary_metrics(materialize(holdout), "is_churn", "churn_proba", 0.5)
 
 
-def score_customers(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
+def holdout_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The users that the training of a saved model left out."""
+    return spark.read.parquet(f"{folder}/holdout")
+
+
+def nightly_scoring(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Rebuild the snapshot for ``run_date``, score it with the saved model, replace predictions.
 
     Reads no labels and never trains: without a saved model it raises FileNotFoundError.
@@ -128,15 +128,8 @@ def score_customers(spark: SparkSession, root: str, run_date: DateLike = SNAPSHO
     folder = ws.current_model(spark, "churn")
     if folder is None:
         raise FileNotFoundError(f"no churn model in {ws.model('churn')}; run churn_train_and_publish first")
-    model, _ = churn.load_churn_model(spark, folder)
     snap = build_snapshot(spark, root, as_of=str(run_date))
-    return publish_scores(ws, churn.predict_churn(model, snap))
-
-
-def nightly_scoring(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
-    """``score_customers``, after training a model if this source has none yet."""
-    _ensure_churn_model(spark, root)
-    return score_customers(spark, root, run_date)
+    return publish_scores(ws, predict_churn(boosting.load(spark, folder), snap))
 
 
 def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -150,29 +143,25 @@ def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
 def churn_forecast_model(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Leak-free churn forecast: features before 2024-05-15, rule label at 2024-06-29."""
     frame = materialize(forecast_frame(spark, root))
-    model, _, _, report = train_and_evaluate(frame.where(F.col("future_churn").isNotNull()),
-                                             "future_churn", settings)
+    model, _, report = train_and_evaluate(frame.where(F.col("future_churn").isNotNull()),
+                                          "future_churn", settings)
     ws = Workspace.for_source(spark, root)
     ws.publish(report, "clean", "forecast_holdout_metrics")
-    return churn.predict_churn(model, frame)
+    return predict_churn(model, frame)
 
 
 # ---------------------------------------------------------------- explanations
 
-def _attributions(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> tuple[DataFrame, FeatureEncoder, DataFrame]:
+def _attributions(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> tuple[DataFrame, FeatureEncoder]:
     ws = _ensure_churn_model(spark, root)
-    folder = ws.current_model(spark, "churn")
-    model, encoder = churn.load_churn_model(spark, folder)
-    rows = materialize(training_view(spark, root, str(as_of)))
-    encoded = churn.encoded_features(model, rows)
-    forest = explain.load_compiled_forest(spark, model, f"{folder}/pipeline", len(encoder.names))
-    attributions = explain.shap_values(encoded, forest)
-    return attributions, encoder, rows
+    model = boosting.load(spark, ws.current_model(spark, "churn"))
+    rows = materialize(training_view(spark, root, str(as_of)), spark.sparkContext.defaultParallelism)
+    return explain.shap_values(rows, model), model.encoder
 
 
 def shap_values(spark: SparkSession, root: str) -> DataFrame:
     """Per user and encoded feature, the Tree SHAP attribution of the churn log-odds."""
-    attributions, encoder, _ = _attributions(spark, root)
+    attributions, encoder = _attributions(spark, root)
     names = F.array(*[F.lit(n) for n in encoder.names])
     return attributions.select(
         "user_id", F.explode(F.arrays_zip(names.alias("feature"), F.col("shap").alias("shap_value"))).alias("z"),
@@ -182,7 +171,7 @@ def shap_values(spark: SparkSession, root: str) -> DataFrame:
 def shap_explain(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Publish each user's three strongest attributions and the 20 strongest features overall."""
     ws = Workspace.for_source(spark, root)
-    attributions, encoder, _ = _attributions(spark, root, as_of)
+    attributions, encoder = _attributions(spark, root, as_of)
     attributions = materialize(attributions)
     names = F.array(*[F.lit(n) for n in encoder.names])
     tops = top_k_by_magnitude(F.col("shap"), names, 3)
@@ -212,10 +201,7 @@ def _uplift(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SE
     frame = materialize(treatment_outcome(training_view(spark, root, str(as_of))))
     return uplift.estimate_uplift(
         frame, CATEGORICAL_FEATURES, UPLIFT_NUMERIC_FEATURES, folds=2, seed=settings.seed,
-        propensity=uplift.propensity_estimator(settings.forest_trees, settings.forest_depth, settings.seed),
-        outcome=uplift.outcome_estimator(settings.forest_trees, settings.forest_depth, settings.seed),
-        materialize=fit_input,
-    )
+        trees=settings.forest_trees)
 
 
 def propensity_scores(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -265,7 +251,7 @@ def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_
     step("raw_load", lambda: io.load_raw(spark, root, ws))
     step("features", lambda: features.feature_refresh(spark, root, str(run_date)))
     if ws.current_model(spark, "churn"):
-        step("scoring", lambda: score_customers(spark, root, run_date))
+        step("scoring", lambda: nightly_scoring(spark, root, run_date))
     else:
         step("scoring", lambda: churn_train_and_publish(spark, root, settings, run_date))
     step("explain", lambda: shap_explain(spark, root, run_date))
@@ -309,10 +295,9 @@ def risk_calibration(spark: SparkSession, root: str) -> DataFrame:
     ws = _ensure_churn_model(spark, root)
     predictions = ws.read(spark, "clean", "predictions")
     (flags,) = read_inputs(spark, root, "churn_flags")
-    labelled = materialize(features.dim_users(spark, root).select("user_id").join(cleaning.dedup_labels(flags), "user_id")
-                           .where(F.col("is_churn").isNotNull()).select("user_id", "is_churn"))
-    split = ranking.stratified_split(labelled, "is_churn", "user_id", HOLDOUT_FRACTION, DEFAULT_SETTINGS.seed)
-    joined = predictions.join(split.where(F.col("split") == "test").select("user_id", "is_churn"), "user_id", "left")
+    held_out = cleaning.dedup_labels(flags).where(F.col("is_churn").isNotNull()).join(
+        holdout_users(spark, ws.current_model(spark, "churn")), "user_id", "left_semi")
+    joined = predictions.join(held_out.select("user_id", "is_churn"), "user_id", "left")
     return joined.groupBy("risk_bucket").agg(
         F.count("user_id").alias("users"),
         F.count("is_churn").alias("holdout_users"),

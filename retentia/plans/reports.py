@@ -9,8 +9,6 @@ output (see ``retentia.plans.models``).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,26 +25,7 @@ from retentia.operators.encoding import (
 from retentia.plans.features import SNAPSHOT_DATE, read_inputs, build_snapshot
 from retentia.sources.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from retentia.sources.tables import read_source
-from retentia.sources.workspace import shared_dir
-
-
-def materialize(df: DataFrame, min_partitions: int = 0) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back, cutting its lineage.
-
-    Used before a frame is scanned by several jobs (ranking passes, model
-    fits), so the raw tables are not re-aggregated for each pass; the scan
-    also gives the optimizer exact sizes.  ``min_partitions`` spreads a small
-    frame over at least that many files, so iterative fits use every core.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/retentia/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    scan = spark.read.parquet(path)
-    if min_partitions and scan.rdd.getNumPartitions() < min_partitions:  # of a scan, this runs no job
-        path = f"{path}-spread"
-        scan.repartition(min_partitions).write.parquet(path)
-        scan = spark.read.parquet(path)
-    return scan
+from retentia.sources.workspace import materialize
 
 
 def standin_scores(snapshot: DataFrame) -> DataFrame:

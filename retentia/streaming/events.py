@@ -1,38 +1,28 @@
 """Structured Streaming jobs over the behavioural event log.
 
 Events land as Parquet files in a folder, in arrival (``ingested_at``) order,
-and are read with ``readStream``.  Two sink patterns give exactly-once results
-across stops and restarts:
-
-* ``merge_new_events`` — a ``foreachBatch`` merge into a table keyed by
-  ``event_id``: within a micro-batch the earliest arrival of each event is
-  kept, events already in the table are skipped (anti join), and the new rows
-  are written to the batch's own folder ``batch_id=N`` with overwrite.  A
-  replayed batch rewrites the same folder with the same rows, so nothing is
-  lost or doubled.
-* ``upsert_aggregates`` — a stateful aggregation (``dropDuplicates`` on
-  ``event_id`` then ``groupBy``) in update mode; each micro-batch carries the
-  *current* value of every key it touched, written to ``batch_id=N``.  The
-  table's current state is the latest row per key (``read_latest``).  Values
-  are absolute, not deltas, so a replay cannot double count.
-
-State is kept by Spark's state store under the checkpoint.  With
-``lateness=None`` it is exact and unbounded (every event id is remembered).  A
-lateness such as ``"4 days"`` forgets an event id once later events arrived twice
-that long after it: the watermark follows ``ingested_at``, so an event that happened long ago still
-counts.  It must exceed the time within which events are delivered again, and
-files must be read in the order of arrival.
+and are read with ``readStream``.  ``merge_new_events`` adds each micro-batch to a
+table with one row per event: within the batch the earliest arrival of each
+event is kept, and events that are already in the table are skipped.  ``keep_rollup`` does
+the same for the rows that a rollup can use, and adds up what is new per key.
+
+Each batch writes folders of its own, ``batch_id=N``, and a batch that runs again after
+a stop replaces them, so nothing is lost or counted twice.  All state lies in these
+tables.  With ``redelivery``, such as ``"10 days"``, a batch is only compared with events
+that arrived within that time before it; it must exceed the time within which
+events are delivered again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retentia.operators.cleaning import EVENT_PAYLOAD, EVENT_TYPES
+from retentia.operators.cleaning import EVENT_TYPES, dedup_events
 from retentia.operators.facts import EVENT_COUNT_COLUMNS
 from retentia.sources.schemas import USER_EVENTS
 
@@ -55,23 +45,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def merge_new_events(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch into the event table at ``target``, exactly once per ``event_id``."""
-    first = F.min_by(F.struct(*[F.col(c) for c in EVENT_PAYLOAD]), F.col("ingested_at"))
+def merge_new_events(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, redelivery: str | None = None,
+                     then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Merge each micro-batch into the event table at ``target``, exactly once per ``event_id``.
 
+    ``then`` is called with the stored new events and the batch's number.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earliest = batch.groupBy("event_id").agg(first.alias("p"), F.min("ingested_at").alias("ingested_at")) \
-            .select("event_id", *[F.col(f"p.{c}").alias(c) for c in EVENT_PAYLOAD], "ingested_at")
-        new = earliest
-        bounds = batch.agg(F.min("event_id"), F.max("event_id")).first()
-        if _exists(spark, target) and bounds[0] is not None:
+        new = dedup_events(batch)
+        first_id, last_id, since = batch.agg(F.min("event_id"), F.max("event_id"), F.min("ingested_at")).first()
+        if _exists(spark, target) and first_id is not None:
             # Only stored ids inside this batch's id range can match; files are
             # written sorted by id, so the range filter skips most of them.
-            seen = spark.read.parquet(target).where(
-                (F.col("batch_id") < batch_id) & F.col("event_id").between(bounds[0], bounds[1])).select("event_id")
-            new = earliest.join(seen, "event_id", "left_anti")
+            seen = spark.read.parquet(target).where((F.col("batch_id") < batch_id) & F.col("event_id").between(first_id, last_id))
+            if redelivery and since is not None:
+                seen = seen.where(F.col("ingested_at") >= F.lit(since).cast("timestamp_ntz") - F.expr(f"INTERVAL {redelivery}"))
+            new = new.join(seen.select("event_id"), "event_id", "left_anti")
         _write_batch(new.sortWithinPartitions("event_id"), target, batch_id)
+        if then:
+            then(spark.read.schema(USER_EVENTS).parquet(f"{target}/batch_id={batch_id}"), batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -83,51 +76,48 @@ def read_merged_events(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*USER_EVENTS.fieldNames())
 
 
-def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Drop redelivered copies of an event (same ``event_id``) from a stream."""
-    if lateness:
-        arriving = stream.withColumn("arrived", F.col("ingested_at").cast("timestamp")).withWatermark("arrived", lateness)
-        return arriving.dropDuplicatesWithinWatermark(["event_id"]).drop("arrived")
-    return stream.dropDuplicates(["event_id"])
+@dataclass(frozen=True)
+class Rollup:
+    """Measures per key over the events that are usable; each combines over batches by a sum or a maximum."""
 
+    usable: Column
+    keys: list[Column]
+    measures: dict[str, tuple[Column, Callable[[str], Column]]]
 
-def user_day_facts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Per (user, day): the six type counts and summed engagement, kept current."""
-    ev = deduplicated(stream.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()), lateness)
-    counts = [F.count_if(F.col("event_type") == t).alias(n)
-              for t, n in zip(EVENT_TYPES, EVENT_COUNT_COLUMNS, strict=True)]
-    return ev.groupBy("user_id", F.to_date("event_time").alias("day")).agg(
-        *counts, F.sum("event_value").alias("engagement_score"))
+    def of(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(*self.keys).agg(*[measure.alias(name) for name, (measure, _) in self.measures.items()])
 
+    def combined(self, parts: DataFrame) -> DataFrame:
+        keys = [c for c in parts.columns if c not in self.measures and c != "batch_id"]
+        return parts.groupBy(*keys).agg(*[combine(name).alias(name) for name, (_, combine) in self.measures.items()])
 
-def last_seen(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+
+def user_day_facts() -> Rollup:
+    """Per (user, day): the six type counts and summed engagement."""
+    counts = {name: (F.count_if(F.col("event_type") == t), F.sum) for t, name in zip(EVENT_TYPES, EVENT_COUNT_COLUMNS, strict=True)}
+    return Rollup(F.col("user_id").isNotNull() & F.col("event_time").isNotNull(), [F.col("user_id"), F.to_date("event_time").alias("day")],
+                  counts | {"engagement_score": (F.sum("event_value"), F.sum)})
+
+
+def last_seen() -> Rollup:
     """Per user: latest event time, whatever the arrival order, and number of distinct events."""
-    ev = deduplicated(stream.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull()), lateness)
-    return ev.groupBy("user_id").agg(F.max("event_time").alias("last_event_time"),
-                                     F.count(F.lit(1)).alias("events"))
+    return Rollup(F.col("user_id").isNotNull() & F.col("event_time").isNotNull(), [F.col("user_id")],
+                  {"last_event_time": (F.max("event_time"), F.max), "events": (F.count("*"), F.sum)})
 
 
-def hourly_type_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+def hourly_type_counts() -> Rollup:
     """Distinct events per one-hour tumbling window of ``event_time`` and stored event type."""
-    ev = deduplicated(stream.where(F.col("event_time").isNotNull()), lateness)
-    return ev.groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"))
-
-
-def upsert_aggregates(aggregates: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write the keys each micro-batch updated, with their current values, to ``table``."""
-    writer = (
-        aggregates.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_batch(df, table, batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    hour = F.window("event_time", "1 hour").start.alias("window_start")
+    return Rollup(F.col("event_time").isNotNull(), [hour, F.col("event_type")], {"events": (F.count("*"), F.sum)})
+
+
+def keep_rollup(stream: DataFrame, rollup: Rollup, table: str, checkpoint: str, available_now: bool = True,
+                redelivery: str | None = None) -> StreamingQuery:
+    """Keep a rollup current at ``table``: each batch adds the measures of its new events."""
+    return merge_new_events(stream.where(rollup.usable), f"{table}/events", checkpoint, available_now, redelivery,
+                            lambda new, batch_id: _write_batch(rollup.of(new), f"{table}/parts", batch_id))
 
 
-def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current state of an upserted table: the row of the latest batch for each key."""
-    df = spark.read.parquet(table)
-    values = [c for c in df.columns if c not in (*keys, "batch_id")]
-    latest: Column = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
-    return df.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def read_rollup(spark: SparkSession, rollup: Rollup, table: str) -> DataFrame:
+    """The rollup over all batches so far."""
+    return rollup.combined(spark.read.parquet(f"{table}/parts"))

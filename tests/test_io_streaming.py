@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
 
+from retentia.operators.cleaning import dedup_events
+from retentia.operators.facts import fact_user_day
 from retentia.sources import schemas
-from retentia.sources.tables import append_batches, conform, read_csv, write_csv
+from retentia.sources.tables import append_batches, conform, read_csv, read_source, write_csv
 from retentia.streaming import events as streams
 
 
@@ -63,20 +66,38 @@ def test_stream_merge_and_upserts_are_exactly_once_across_restarts(spark):
         spark.createDataFrame(batch, schemas.USER_EVENTS).coalesce(1).write.mode("append").parquet(landing)
         q1 = streams.merge_new_events(streams.event_stream(spark, landing), f"{run}/target", f"{run}/ck1")
         q1.awaitTermination()
-        q2 = streams.upsert_aggregates(streams.last_seen(streams.event_stream(spark, landing)),
-                                       f"{run}/seen", f"{run}/ck2")
-        q2.awaitTermination()
+        streams.keep_rollup(streams.event_stream(spark, landing), streams.last_seen(), f"{run}/seen", f"{run}/ck2").awaitTermination()
     merged = streams.read_merged_events(spark, f"{run}/target")
     got = {r.event_id: r.ingested_at for r in merged.collect()}
     assert got == {1: dt.datetime(2024, 3, 1, 10, 1), 2: dt.datetime(2024, 3, 1, 11, 1),
                    3: dt.datetime(2024, 3, 2, 9, 30)}
-    seen = {r.user_id: (r.last_event_time, r.events) for r in streams.read_latest(spark, f"{run}/seen", ["user_id"]).collect()}
+    seen = {r.user_id: (r.last_event_time, r.events) for r in streams.read_rollup(spark, streams.last_seen(), f"{run}/seen").collect()}
     assert seen == {10: (dt.datetime(2024, 3, 1, 11, 0), 2), 11: (dt.datetime(2024, 2, 25, 8, 0), 1)}
     # A rerun with nothing new changes nothing.
     streams.merge_new_events(streams.event_stream(spark, landing), f"{run}/target", f"{run}/ck1").awaitTermination()
     assert streams.read_merged_events(spark, f"{run}/target").count() == 3
-    hourly = streams.hourly_type_counts(streams.event_stream(spark, landing))
-    assert hourly.schema["window_start"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_rollups_equal_batch_facts_where_copies_differ(spark, odd):
+    events = read_source(spark, odd, "user_events")
+    run = tempfile.mkdtemp(prefix="run-")
+    middle = F.lit("2024-04-10").cast("timestamp_ntz")
+    rollups = {"facts": streams.user_day_facts(), "hourly": streams.hourly_type_counts()}
+    for chunk in (events.where(F.col("ingested_at") < middle), events.where(F.col("ingested_at") >= middle)):
+        chunk.repartition(3).write.mode("append").parquet(f"{run}/landing")
+        for name, rollup in rollups.items():
+            streams.keep_rollup(streams.event_stream(spark, f"{run}/landing"), rollup, f"{run}/{name}", f"{run}/{name}-log").awaitTermination()
+    facts = fact_user_day(events)
+    got = streams.read_rollup(spark, rollups["facts"], f"{run}/facts").select(facts.columns)
+    rounded = [F.round(c, 6).alias(c) if c == "engagement_score" else F.col(c) for c in facts.columns]
+    assert_same(facts.select(rounded), got.select(rounded))
+    first = dedup_events(events.where("event_time is not null"))
+    hourly = first.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "event_type").agg(F.count("*").alias("events"))
+    assert_same(hourly, streams.read_rollup(spark, rollups["hourly"], f"{run}/hourly"))
+
+
+def assert_same(expected, got):
+    assert expected.count() > 0 and expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
 
 
 def test_date_partition_write_replaces_only_its_date(spark):

@@ -78,6 +78,14 @@ def test_open_window_counts_later_rows(tiny):
     assert (snap[6].v30, snap[6].atc30, snap[6].eng30, snap[6].inactivity_days) == (1, 1, 1.0, -3)
 
 
+def test_later_copies_with_other_times_change_no_snapshot(tiny):
+    users, events, purchases, exposures = tiny[:4]
+    before = sorted(snapshot.customer_snapshot(users, events, purchases, exposures, "2024-06-29").collect())
+    later = events.withColumns({"event_time": F.col("event_time") - F.expr("INTERVAL 3 DAYS"), "ingested_at": F.col("ingested_at") + F.expr("INTERVAL 1 DAY")})
+    again = sorted(snapshot.customer_snapshot(users, later.union(events), purchases, exposures, "2024-06-29").collect())
+    assert again == before
+
+
 def test_labels_elapsed_days(tiny):
     users, events, _, _ = tiny
     lab = {r["user_id"]: (r["inactive_days"], r["is_churn"])

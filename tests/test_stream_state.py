@@ -1,4 +1,4 @@
-"""Bounded stream state: old event ids are forgotten, old events that arrive late still count."""
+"""Bounded comparison with earlier arrivals: copies count once, old events that arrive late still count."""
 
 from __future__ import annotations
 
@@ -19,31 +19,27 @@ def _event(event_id, user_id, happened, arrived):
     return tuple(known.get(f.name) for f in USER_EVENTS.fields)
 
 
-def test_old_ids_leave_the_state_and_late_events_count(spark):
+def test_copies_count_once_and_late_events_count(spark):
     base = tempfile.mkdtemp(prefix="run-")
     start = dt.datetime(2024, 3, 1)
     ids = iter(range(1000))
     kind = str if dict(spark.createDataFrame([], USER_EVENTS).dtypes)["event_id"] == "string" else int
-    query = None
     for week in range(4):
         arrived = start + dt.timedelta(days=7 * week)
         rows = [_event(kind(next(ids)), 1, arrived, arrived) for _ in range(10)]
         rows.append(_event(kind(next(ids)), 1, start - dt.timedelta(days=90), arrived))  # happened long ago
         rows.append((*rows[0],))  # delivered twice
+        rows.append(_event(rows[0][0], 1, arrived + dt.timedelta(days=300), arrived + dt.timedelta(hours=1)))  # and with another time
         spark.createDataFrame(rows, USER_EVENTS).coalesce(1).write.mode("append").parquet(f"{base}/landing")
-        facts = stream_events.last_seen(stream_events.event_stream(spark, f"{base}/landing"), lateness="4 days")
-        query = stream_events.upsert_aggregates(facts, f"{base}/table", f"{base}/checkpoint")
-        query.awaitTermination()
-    row = stream_events.read_latest(spark, f"{base}/table", ["user_id"]).first()
+        stream_events.keep_rollup(stream_events.event_stream(spark, f"{base}/landing"), stream_events.last_seen(), f"{base}/table",
+                                  f"{base}/checkpoint", redelivery="4 days").awaitTermination()
+    row = stream_events.read_rollup(spark, stream_events.last_seen(), f"{base}/table").first()
     assert row.events == 44 and row.last_event_time == start + dt.timedelta(days=21)
-    dedup = [s for s in query.lastProgress["stateOperators"] if "dedup" in s["operatorName"].lower()]
-    # An id stays until the watermark, 4 days behind, is 4 days past it: the last two weeks' ids.
-    assert dedup and dedup[0]["numRowsTotal"] == 22
 
 
 def test_scoring_without_a_model_raises(spark):
     with pytest.raises(FileNotFoundError):
-        models.score_customers(spark, tempfile.mkdtemp(prefix="run-"))
+        models.nightly_scoring(spark, tempfile.mkdtemp(prefix="run-"))
 
 
 def test_a_model_counts_only_when_released(spark):
