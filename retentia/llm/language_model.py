@@ -23,10 +23,12 @@ from retentia.llm import wordarrays as wa
 from retentia.llm.storage import sized, stored
 
 #: Bytes of text in a part, and bytes of text for each range of hashes; both bound what a task holds at once.
-PART_BYTES, RANGE_BYTES = 2_000_000, 8_000_000
+PART_BYTES, RANGE_BYTES = 8_000_000, 8_000_000
 #: How many observations the single-word model is worth against the pairs that follow a word.
 BACKOFF = 20.0
 
+#: A part's own counts fit into 32 bits; their sums may not.
+_HELD = "part long, pairs boolean, range long, target array<int>, background array<int>, keys array<long>"
 _COUNTS = "part long, pairs boolean, range long, target array<long>, background array<long>"
 
 
@@ -53,7 +55,7 @@ def _held(bits: int):
         for is_pair, grams, mine in ((False, hashes, chosen), (True, pairs, chosen[second])):
             keys, at = np.unique(grams, return_inverse=True)
             bounds = pa.array(np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int32))
-            lists = (keys.view(np.int64), np.bincount(at[mine], minlength=len(keys)), np.bincount(at, minlength=len(keys)))
+            lists = (keys.view(np.int64), *(np.bincount(x, minlength=len(keys)).astype(np.int32) for x in (at[mine], at)))
             n = 1 << bits
             tables.append(pa.table({
                 "part": pa.array(np.full(n, part["part"][0].as_py())), "pairs": pa.array(np.full(n, is_pair)), "range": pa.array(np.arange(n)),
@@ -111,7 +113,7 @@ def score(documents: DataFrame, targets: DataFrame) -> DataFrame:
     chosen = sized(stored(targets.select("doc_id").distinct().withColumn("is_target", F.lit(True))))
     parts = (texts.join(chosen, "doc_id", "left").fillna({"is_target": False})
              .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(size // PART_BYTES + 1))).groupBy("part"))
-    held = parts.applyInArrow(_held(bits), _COUNTS + ", keys array<long>")
+    held = parts.applyInArrow(_held(bits), _HELD)
     counts = stored(held.groupBy("pairs", "range").applyInArrow(_summed, _COUNTS))
     # a row of totals holds the number of words and of different words
     target, background, vocabulary = counts.where("part is null and not pairs").agg(
