@@ -28,7 +28,7 @@ PART_BYTES, RANGE_BYTES = 8_000_000, 8_000_000
 BACKOFF = 20.0
 
 #: A part's own counts fit into 32 bits; their sums may not.
-_HELD = "part long, pairs boolean, range long, target array<int>, background array<int>, keys array<long>"
+_HELD = "part long, pairs boolean, range long, target array<int>, background array<int>, keys binary"
 _COUNTS = "part long, pairs boolean, range long, target array<long>, background array<long>"
 
 
@@ -44,6 +44,16 @@ def _grams(texts: pa.Array) -> tuple[wa.Words, np.ndarray, np.ndarray, np.ndarra
     return found, hashes, first + 1, pairs
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as the steps between them, byte by byte of equal weight, so that their many high zeros compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(steps.ravel(), dtype=np.uint64)
+
+
 def _held(bits: int):
     """The distinct words and pairs of a part with their counts: a row per range of hashes, in ascending order."""
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
@@ -54,21 +64,22 @@ def _held(bits: int):
         tables = []
         for is_pair, grams, mine in ((False, hashes, chosen), (True, pairs, chosen[second])):
             keys, at = np.unique(grams, return_inverse=True)
-            bounds = pa.array(np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int32))
-            lists = (keys.view(np.int64), *(np.bincount(x, minlength=len(keys)).astype(np.int32) for x in (at[mine], at)))
+            at_edges = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int32)
+            bounds, lists = pa.array(at_edges), [*(np.bincount(x, minlength=len(keys)).astype(np.int32) for x in (at[mine], at))]
             n = 1 << bits
             tables.append(pa.table({
                 "part": pa.array(np.full(n, part["part"][0].as_py())), "pairs": pa.array(np.full(n, is_pair)), "range": pa.array(np.arange(n)),
-                **{c: pa.ListArray.from_arrays(bounds, pa.array(x)) for c, x in zip(("keys", "target", "background"), lists, strict=True)}}))
+                **{c: pa.ListArray.from_arrays(bounds, pa.array(x)) for c, x in zip(("target", "background"), lists, strict=True)},
+                "keys": pa.array([_packed(keys[a:b]) for a, b in zip(at_edges, at_edges[1:], strict=False)])}))
         return pa.concat_tables(tables)
     return run
 
 
 def _summed(held: pa.Table) -> pa.Table:
     """The counts of a range's words or pairs over all parts, in each part's order; a row without a part has the totals."""
-    lists = {c: _column(held, c) for c in ("keys", "target", "background")}
-    keys, at = np.unique(lists["keys"].flatten().to_numpy(), return_inverse=True)
-    bounds = np.append(0, np.cumsum(lists["keys"].value_lengths().to_numpy()))
+    lists = {c: _column(held, c) for c in ("target", "background")}
+    keys, at = np.unique(np.concatenate([_unpacked(k) for k in held["keys"].to_pylist()]), return_inverse=True)
+    bounds = np.append(0, np.cumsum(lists["target"].value_lengths().to_numpy()))
     bounds = pa.array(np.append(bounds, bounds[-1] + 2).astype(np.int32))
     columns = {"part": pa.concat_arrays([_column(held, "part"), pa.nulls(1, pa.int64())])}
     for c in ("pairs", "range"):
