@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentia.functions.dates import DateLike
+from retentia.functions.dates import DateLike, as_date
 from retentia.operators import boosting, cleaning, explain, labels, metrics, ranking, snapshot, uplift
 from retentia.operators import reports as reports_ops
 from retentia.operators.boosting import BoostedTrees, BoostingSettings
@@ -73,10 +74,9 @@ def train_and_evaluate(labelled: DataFrame, label_col: str, settings: ModelSetti
     return model, split, metrics.binary_metrics(holdout, label_col, "churn_proba", 0.5)
 
 
-def publish_scores(ws: Workspace, scores: DataFrame, name: str = "predictions") -> DataFrame:
-    """Bucket this run's scores into quintiles and replace the scores table."""
-    bucketed = ranking.quantile_buckets(materialize(scores), "churn_proba", "risk_bucket")
-    return ws.publish(bucketed.select("user_id", "churn_proba", "risk_bucket"), "clean", name)
+def bucketed(scores: DataFrame) -> DataFrame:
+    """Churn probabilities with their risk bucket among this run's scores."""
+    return ranking.quantile_buckets(materialize(scores), "churn_proba", "risk_bucket").select("user_id", "churn_proba", "risk_bucket")
 
 
 def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS,
@@ -92,7 +92,7 @@ def churn_train_and_publish(spark: SparkSession, root: str, settings: ModelSetti
     boosting.save(spark, model, folder)
     split.where(F.col("split") == "test").select("user_id").write.parquet(f"{folder}/holdout")
     ws.release_model(spark, "churn", folder)
-    return publish_scores(ws, predict_churn(model, training))
+    return ws.publish(bucketed(predict_churn(model, training)), "clean", "predictions")
 
 
 def _ensure_churn_model(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Workspace:
@@ -119,17 +119,46 @@ def holdout_users(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/holdout")
 
 
+def saved_model(spark: SparkSession, root: str) -> BoostedTrees:
+    """The current churn model; FileNotFoundError if none has been trained."""
+    ws = Workspace.for_source(spark, root)
+    folder = ws.current_model(spark, "churn")
+    if folder is None:
+        raise FileNotFoundError(f"no churn model in {ws.model('churn')}; run churn_train_and_publish first")
+    return boosting.load(spark, folder)
+
+
+def score_at(spark: SparkSession, root: str, run_date: DateLike, model: BoostedTrees) -> DataFrame:
+    """Every user's churn probability and risk bucket from the snapshot at a date."""
+    return bucketed(predict_churn(model, build_snapshot(spark, root, as_of=str(run_date))))
+
+
 def nightly_scoring(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Rebuild the snapshot for ``run_date``, score it with the saved model, replace predictions.
 
     Reads no labels and never trains: without a saved model it raises FileNotFoundError.
     """
-    ws = Workspace.for_source(spark, root)
-    folder = ws.current_model(spark, "churn")
-    if folder is None:
-        raise FileNotFoundError(f"no churn model in {ws.model('churn')}; run churn_train_and_publish first")
-    snap = build_snapshot(spark, root, as_of=str(run_date))
-    return publish_scores(ws, predict_churn(boosting.load(spark, folder), snap))
+    scores = score_at(spark, root, run_date, saved_model(spark, root))
+    return Workspace.for_source(spark, root).publish(scores, "clean", "predictions")
+
+
+def risk_bucket_moves(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE) -> DataFrame:
+    """Customers whose risk bucket changed since the run of the day before, both scored by the saved model."""
+    _ensure_churn_model(spark, root)
+    model = saved_model(spark, root)
+    before = score_at(spark, root, as_date(run_date) - timedelta(days=1), model).select(
+        "user_id", F.col("churn_proba").alias("previous_proba"), F.col("risk_bucket").alias("previous_bucket"))
+    return before.join(score_at(spark, root, run_date, model), "user_id").where("previous_bucket <> risk_bucket")
+
+
+def churn_learning_curve(spark: SparkSession, root: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Log loss of the saved churn model after each of its trees, on training and holdout users, to choose their number."""
+    ws = _ensure_churn_model(spark, root, settings)
+    held_out = holdout_users(spark, ws.current_model(spark, "churn")).withColumn("part", F.lit("holdout"))
+    labelled = training_view(spark, root).where(F.col("is_churn").isNotNull()).join(held_out, "user_id", "left").fillna("train", ["part"])
+    losses = boosting.log_loss_by_round(saved_model(spark, root), labelled, "is_churn", "part")
+    return losses.groupBy("round").agg(*[F.max(F.when(F.col("group") == part, F.col("log_loss"))).alias(f"{part}_log_loss")
+                                         for part in ("train", "holdout")])
 
 
 def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
