@@ -31,6 +31,7 @@ from retentia.plans import features, io
 from retentia.plans.features import FORECAST_FEATURE_DATE, SNAPSHOT_DATE, read_inputs, build_snapshot
 from retentia.plans.modelprep import training_view, treatment_outcome
 from retentia.plans.reports import global_importance
+from retentia.sources.releases import Release, Releases
 from retentia.sources.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, UPLIFT_NUMERIC_FEATURES
 from retentia.sources.tables import read_source
 from retentia.sources.workspace import Workspace, folder_state, materialize
@@ -182,12 +183,21 @@ def churn_forecast_model(spark: SparkSession, root: str, settings: ModelSettings
 # ---------------------------------------------------------------- explanations
 
 def _attributions(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> tuple[DataFrame, FeatureEncoder]:
-    ws = _ensure_churn_model(spark, root)
-    model = boosting.load(spark, ws.current_model(spark, "churn"))
+    _ensure_churn_model(spark, root)
+    model = saved_model(spark, root)
     rows = materialize(training_view(spark, root, str(as_of)), spark.sparkContext.defaultParallelism)
     return explain.shap_values(rows, model), model.encoder
 
 
+def drivers(attributions: DataFrame, encoder: FeatureEncoder) -> tuple[DataFrame, DataFrame]:
+    """The 20 features with the largest mean attribution, and each user's three strongest ones."""
+    attributions = materialize(attributions)
+    names = F.array(*[F.lit(n) for n in encoder.names])
+    tops = top_k_by_magnitude(F.col("shap"), names, 3)
+    return (global_importance(attributions, encoder.names, "shap").select("feature", F.col("abs_mean").alias("abs_mean_shap")),
+            attributions.select("user_id", *[t.alias(f"top{i + 1}_feature") for i, t in enumerate(tops)]))
+
+
 def shap_values(spark: SparkSession, root: str) -> DataFrame:
     """Per user and encoded feature, the Tree SHAP attribution of the churn log-odds."""
     attributions, encoder = _attributions(spark, root)
@@ -200,13 +210,7 @@ def shap_values(spark: SparkSession, root: str) -> DataFrame:
 def shap_explain(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_DATE) -> DataFrame:
     """Publish each user's three strongest attributions and the 20 strongest features overall."""
     ws = Workspace.for_source(spark, root)
-    attributions, encoder = _attributions(spark, root, as_of)
-    attributions = materialize(attributions)
-    names = F.array(*[F.lit(n) for n in encoder.names])
-    tops = top_k_by_magnitude(F.col("shap"), names, 3)
-    top = attributions.select("user_id", *[t.alias(f"top{i + 1}_feature") for i, t in enumerate(tops)])
-    glob = global_importance(attributions, encoder.names, "shap").select(
-        "feature", F.col("abs_mean").alias("abs_mean_shap"))
+    glob, top = drivers(*_attributions(spark, root, as_of))
     ws.publish(glob, "clean", "shap_global")
     top = ws.publish(top, "clean", "shap_top_features")
     ws.publish(_model_version(spark, ws), "clean", "shap_model")
@@ -251,10 +255,37 @@ def uplift_estimate(spark: SparkSession, root: str, as_of: DateLike = SNAPSHOT_D
     ws.publish(
         spark.createDataFrame([("clipped_propensities", float(result.clipped))], "measure string, value double"),
         "clean", "uplift_diagnostics")
-    effects = ranking.quantile_buckets(materialize(result.effects.select("user_id", "uplift")),
-                                       "uplift", "uplift_bucket")
-    return ws.publish(effects.select("user_id", "uplift", "uplift_bucket"), "clean", "uplift_effects")
+    return ws.publish(bucketed_uplift(result), "clean", "uplift_effects")
+
 
+def bucketed_uplift(result: uplift.UpliftResult) -> DataFrame:
+    effects = materialize(result.effects.select("user_id", "uplift"))
+    return ranking.quantile_buckets(effects, "uplift", "uplift_bucket").select("user_id", "uplift", "uplift_bucket")
+
+
+def release_run(spark: SparkSession, root: str, releases: Releases, run_date: DateLike,
+                settings: ModelSettings = DEFAULT_SETTINGS) -> Release:
+    """Make snapshot, scores, drivers and uplift for a date with the saved churn model, and release them together."""
+    model = saved_model(spark, root)
+    training = materialize(training_view(spark, root, str(run_date)), spark.sparkContext.defaultParallelism)
+    overall, top = drivers(explain.shap_values(training, model), model.encoder)
+    result = uplift.estimate_uplift(treatment_outcome(training), CATEGORICAL_FEATURES, UPLIFT_NUMERIC_FEATURES,
+                                    seed=settings.seed, trees=settings.forest_trees)
+    return releases.publish({
+        "customer_snapshot": training.drop("is_churn"), "predictions": bucketed(predict_churn(model, training)),
+        "shap_global": overall, "shap_top_features": top, "uplift_effects": bucketed_uplift(result)}, str(run_date))
+
+
+def results_release(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Release the results of the day before and then of ``run_date``; returns what a reader gets afterwards."""
+    _ensure_churn_model(spark, root, settings)
+    releases = Releases(spark, f"{Workspace.for_source(spark, root).root}/releases")
+    for date in (as_date(run_date) - timedelta(days=1), as_date(run_date)):
+        release_run(spark, root, releases, date, settings)
+        releases.remove_unused()
+    with releases.latest() as release:
+        rows = [(name, as_date(release.run_date), release.read(spark, name).count()) for name in release.tables]
+    return spark.createDataFrame(rows, "table_name string, run_date date, row_count long")
 
 
 def daily_refresh(spark: SparkSession, root: str, run_date: DateLike = SNAPSHOT_DATE,

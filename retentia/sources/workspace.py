@@ -81,16 +81,16 @@ class Workspace:
 
     def new_model_version(self, name: str) -> str:
         """A folder to save a model in; ``release_model`` makes it the current one."""
-        return f"{self.model(name)}/{_new_version()}"
+        return f"{self.model(name)}/{new_version()}"
 
     def release_model(self, spark: SparkSession, name: str, folder: str) -> None:
         """Name a completely saved folder as the model's current version."""
-        _write_text(spark, f"{self.model(name)}/_CURRENT", folder.rsplit("/", 1)[1])
+        write_text(spark, f"{self.model(name)}/_CURRENT", folder.rsplit("/", 1)[1])
 
     def current_model(self, spark: SparkSession, name: str) -> str | None:
         """The folder of the model's current version, None if none was ever completed."""
         pointer = f"{self.model(name)}/_CURRENT"
-        return f"{self.model(name)}/{_read_text(spark, pointer)}" if self.exists(spark, pointer) else None
+        return f"{self.model(name)}/{read_text(spark, pointer)}" if self.exists(spark, pointer) else None
 
     def stream(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
@@ -99,25 +99,24 @@ class Workspace:
         """Replace one stored table with ``df`` and return a scan of the new version."""
         spark = df.sparkSession
         base = self.table(layer, name)
-        version = _new_version()
+        version = new_version()
         writer = df.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{base}/{version}")
-        _write_text(spark, f"{base}/_CURRENT", version)
+        write_text(spark, f"{base}/_CURRENT", version)
         return spark.read.parquet(f"{base}/{version}")
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         """Scan the current version of a published table."""
         base = self.table(layer, name)
-        return spark.read.parquet(f"{base}/{_read_text(spark, f'{base}/_CURRENT')}")
+        return spark.read.parquet(f"{base}/{read_text(spark, f'{base}/_CURRENT')}")
 
     def has_table(self, spark: SparkSession, layer: str, name: str) -> bool:
         return self.exists(spark, f"{self.table(layer, name)}/_CURRENT")
 
     def exists(self, spark: SparkSession, path: str) -> bool:
-        fs, jpath = _fs(spark, path)
-        return fs.exists(jpath)
+        return exists(spark, path)
 
 
 def folder_state(spark: SparkSession, path: str) -> str:
@@ -128,7 +127,7 @@ def folder_state(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(repr((tables, total.getLength(), total.getFileCount())).encode()).hexdigest()[:12]
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -138,7 +137,30 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder holds; nothing if there is no such folder."""
+    fs, jpath = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, jpath = _fs(spark, old)
+    if not fs.rename(jpath, _fs(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, jpath = _fs(spark, path)
     out = fs.create(jpath, True)
     try:
@@ -147,7 +169,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs(spark, path)
     stream = fs.open(jpath)
     try:
