@@ -27,12 +27,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def cut_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that a large part of a source's documents share.
 
-    Near-duplicates count as one document.  Otherwise a large group of them would
+    Near copies count as one document.  Otherwise a large group of them would
     lose the text that they share, and none would be left to keep.
     """
-    groups = stored(ngram_join.near_duplicates(docs).select("doc_id", "component_id"))
-    grouped = docs.join(groups, "doc_id")
-    return line_dedup.remove_boilerplate(grouped, "source", same_page="component_id").select(docs.columns).withColumn(
+    return line_dedup.remove_boilerplate(docs, "source").select(docs.columns).withColumn(
         "n_chars", F.coalesce(F.char_length("text"), F.lit(0)).cast("long"))
 
 
