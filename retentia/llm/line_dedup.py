@@ -3,7 +3,9 @@
 For each site the pages that contain a line are divided by all pages of the
 site.  Lines above a ratio are menus, notices and the like and are cut from
 every page of that site; the same line stays on sites where it is rare.  Copies
-of a page count once, or the text of a page with many copies would be boilerplate.
+and near copies of a page count once, or the text of a page with many copies would be
+boilerplate.  Pages are taken for copies if their two longest lines agree: these are
+hardly ever both menus or notices, and near copies that share many lines mostly share them.
 """
 
 from __future__ import annotations
@@ -25,19 +27,20 @@ def _lines(text: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, site: str, text: str = "text", ratio: float = BOILERPLATE_RATIO,
-                      min_pages: int = MIN_PAGES, same_page: str | None = None) -> DataFrame:
+                      min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per site that has boilerplate: site_key and the 64-bit hashes of its boilerplate lines.
 
     A page counts once for a line that it repeats, and pages of a site with the
-    same text, or the same value of the column same_page, count as one page.
+    same two longest lines count as one page.
     Lines without a word are never boilerplate.  A site's array holds at most 1/ratio times the mean
     number of lines of its pages.
     """
-    page = F.xxhash64(text) if same_page is None else F.col(same_page)
-    keyed = pages.select(_site_key(site).alias("site_key"), F.col(text).alias("text"), page.alias("page"))
-    counted = (keyed.select("site_key", "page", F.explode(F.array_distinct(_lines(F.col("text")))).alias("line"))
-               .where(F.col("line").rlike(SPACED_WORD))
-               .groupBy("site_key", F.xxhash64("line").alias("line_hash")).agg(F.count_distinct("page").alias("with_line"))
+    lines = F.transform(F.array_distinct(_lines(F.col(text))), lambda line: F.struct(
+        F.char_length(line).alias("chars"), F.xxhash64(line).alias("hash"), line.rlike(SPACED_WORD).alias("has_word")))
+    keyed = pages.select(_site_key(site).alias("site_key"), F.sort_array(lines, asc=False).alias("lines")).select(
+        "site_key", "lines", F.xxhash64(F.slice("lines.hash", 1, 2)).alias("page"))
+    counted = (keyed.select("site_key", "page", F.inline("lines")).where("has_word")
+               .groupBy("site_key", F.col("hash").alias("line_hash")).agg(F.count_distinct("page").alias("with_line"))
                .where(F.col("with_line") >= min_pages))
     totals = keyed.groupBy("site_key").agg(F.count_distinct("page").alias("site_pages"))
     return (counted.join(totals, "site_key").where(F.col("with_line") > ratio * F.col("site_pages"))
@@ -50,15 +53,14 @@ def _site_key(site: str) -> Column:
 
 
 def remove_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: float = BOILERPLATE_RATIO,
-                       min_pages: int = MIN_PAGES, same_page: str | None = None) -> DataFrame:
+                       min_pages: int = MIN_PAGES) -> DataFrame:
     """All pages and columns, with the boilerplate lines cut from the text column.
 
     Adds n_lines and n_removed.  Line order and all other lines stay as they
     are; a page of boilerplate only gets an empty text, and a null text stays
-    null with no lines.  same_page names a column that is equal on copies, if
-    more than those with the same text are to count as one page.
+    null with no lines.  Input columns named n_lines or n_removed are replaced.
     """
-    found = stored(boilerplate_lines(pages, site, text, ratio, min_pages, same_page))
+    found = stored(boilerplate_lines(pages, site, text, ratio, min_pages))
     found = found.withColumnsRenamed({"site_key": "_site_key", "boilerplate": "_boilerplate"})
     lines, hashes = _lines(F.col(text)), F.col("_boilerplate")
     kept = F.when(hashes.isNull(), lines).otherwise(
@@ -67,7 +69,7 @@ def remove_boilerplate(pages: DataFrame, site: str, text: str = "text", ratio: f
            .withColumn("_kept", kept))
     count = lambda lines: F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).cast("long")
     return out.select(
-        *(F.array_join("_kept", "\n").alias(c) if c == text else F.col(f"`{c}`") for c in pages.columns),
+        *(F.array_join("_kept", "\n").alias(c) if c == text else F.col(f"`{c}`") for c in pages.columns if c not in ("n_lines", "n_removed")),
         count(lines).alias("n_lines"), (count(lines) - count(F.col("_kept"))).alias("n_removed"))
 
 
