@@ -130,14 +130,26 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Q
     chosen = (labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    schema = "doc_id long, quality int, slots array<int>, share array<float>"
-    table = texts.mapInArrow(_features, schema).toArrow().sort_by("doc_id")
+    features = texts.mapInArrow(_features, "doc_id long, quality int, slots array<int>, share array<float>")
+    fitted = features.repartition(1).mapInArrow(_fitted, "weights binary, slope double, offset double").first()
+    return fitted and QualityModel(np.frombuffer(fitted["weights"], np.float32), fitted["slope"], fitted["offset"])
+
+
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all rows, whose number is bounded; none if they don't hold both classes."""
+    held = list(batches)
+    if not held:
+        return
+    table = pa.Table.from_batches(held).sort_by("doc_id")
+    held.clear()
     good = table["quality"].to_numpy().astype(float)
     if len(set(good)) < 2:
-        return None
+        return
     slots, share = (pa.concat_arrays(table[c].chunks) for c in ("slots", "share"))
     del table
-    return _fit(slots.flatten().to_numpy(), share.flatten().to_numpy(), slots.value_lengths().to_numpy(), good)
+    model = _fit(slots.flatten().to_numpy(), share.flatten().to_numpy(), slots.value_lengths().to_numpy(), good)
+    yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.slope]), pa.array([model.offset])],
+                                     names=["weights", "slope", "offset"])
 
 
 def _fit(slots: np.ndarray, share: np.ndarray, lengths: np.ndarray, good: np.ndarray, steps: int = 80) -> QualityModel:
