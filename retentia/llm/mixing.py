@@ -24,8 +24,8 @@ SHARD_SLOTS = 4096
 #: The largest number of times that a source is repeated.
 MAX_REPEATS = 3
 WEIGHTS = (5, 2, 1)
-#: A prime above any number of blocks, so that steps of this length visit every block of a source once.
-_STRIDE = 2305843009213693951
+#: At most the square root of all numbers lies outside a permutation's range, so this many turns are never all needed.
+_TURNS = 64
 _CHUNK = 8192
 
 
@@ -76,27 +76,46 @@ def _offsets(documents: DataFrame, n_buckets: int) -> DataFrame:
 
 
 def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
-    """The mix's slots: shard, source_no and the block that each takes."""
-    counted = (targets.where("source_size > 0")
-               .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
-               .withColumn("slots", F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")))
+    """The mix's slots: shard, source_no, slot, the block that each takes, and the words still wanted there.
+
+    A source's blocks are visited in laps.  Only its last block may be short and it ends each
+    lap, so the words before any slot are known and the last slot is cut to the target.
+    """
+    wanted, size = F.round("target").cast("long"), F.col("source_size")
+    counted = (targets.where("source_size > 0").withColumn("wanted", wanted)
+               .withColumn("blocks", F.ceil(size / block_words))
+               .withColumn("slots", F.expr("wanted div source_size") * F.col("blocks") + F.ceil((F.col("wanted") % size) / block_words)))
     shards = counted.agg(F.greatest(F.ceil(F.sum("slots") / shard_slots), F.lit(1)).alias("shards"))
     chunks = (counted.where("slots > 0").crossJoin(F.broadcast(shards))  # one row: the number of shards
               .withColumn("chunk", F.explode(F.expr(f"sequence(0, (slots - 1) div {_CHUNK})")))
               .repartition("source_no", "chunk"))
     slot = chunks.withColumn("slot", F.explode(F.expr(
         f"sequence(chunk * {_CHUNK}, least((chunk + 1) * {_CHUNK}, slots) - 1)")))
+    lap, place, whole = F.expr("slot div blocks"), F.expr("slot % blocks"), F.expr(f"source_size div {block_words}")
     return slot.select(
         F.pmod(F.xxhash64(F.lit(seed), "source_no", "slot"), "shards").alias("shard"), "source_no", "slot",
-        _permuted(F.col("slot"), F.col("blocks"), F.col("source_no"), seed).alias("block"))
+        F.when(place < whole, _permuted(place, whole, F.xxhash64(F.lit(seed), "source_no", lap))).otherwise(place).alias("block"),
+        (F.col("wanted") - lap * size - place * block_words).alias("room"))
+
+
+def _permuted(place: Column, n: Column, seed: Column) -> Column:
+    """A pseudorandom permutation of 0 ... n - 1 for each seed.
+
+    Numbers are written as two digits, and each digit in turn is shifted by a hash
+    of the other (a Feistel network).  The few results from n on are permuted again until
+    they fall below it; on average that takes hardly more than one turn.
+    """
+    low = F.ceil(F.sqrt(n))
+    high = F.ceil(n / low)
 
+    def turn(x: Column) -> Column:
+        a, b = F.floor(x / low), x % low
+        for i in range(2):
+            a = F.pmod(a + F.pmod(F.xxhash64(seed, b, F.lit(2 * i)), high), high)
+            b = F.pmod(b + F.pmod(F.xxhash64(seed, a, F.lit(2 * i + 1)), low), low)
+        return (a * low + b).cast("long")
 
-def _permuted(slot: Column, blocks: Column, source: Column, seed: int) -> Column:
-    """The block of a slot: each run of as many slots as there are blocks visits every block once."""
-    lap = F.floor(slot / blocks)
-    first = F.pmod(F.xxhash64(F.lit(seed), source, lap), blocks)
-    step = F.pmod(F.lit(_STRIDE), blocks).cast("decimal(19,0)")
-    return F.pmod((slot % blocks).cast("decimal(18,0)") * step + first, blocks.cast("decimal(19,0)")).cast("long")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TURNS)), turn(place), lambda x, _: F.when(x < n, x).otherwise(turn(x)))
 
 
 def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: float = MAX_REPEATS,
@@ -105,9 +124,9 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: f
 
     sizes has a row per document: doc_id, size in words, source_size and
     target.  pieces has the mix: shard, source_no, slot, block, and of each
-    document in that block doc_id, first_word, and n_words.
-    No document is taken more than max_repeats
-    times (rounded up).  A null or empty text has no words and gives no piece;
+    document in that block doc_id, first_word, and n_words.  Each source gives
+    exactly its target, rounded to a word.  No word is taken more than
+    max_repeats times (rounded up).  A null or empty text has no words and gives no piece;
     a null source is a source like any other.  An empty table gives empty
     results.
     """
@@ -121,16 +140,23 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: f
         f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
         .withColumn("first_word", F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)))
         .withColumn("n_words", F.least((F.col("block") + 1) * block_words - F.col("start"), "size") - F.col("first_word"))
-        .select("source_no", "block", "doc_id", "first_word", "n_words"))
-    pieces = _slots(targets, block_words, shard_slots, seed).join(spans, ["source_no", "block"])
+        .select("source_no", "block", "doc_id", "start", "first_word", "n_words"))
+    slots = stored(_slots(targets, block_words, shard_slots, seed))  # so that the join is planned by their size
+    within = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
+    pieces = (slots.join(spans, ["source_no", "block"]).withColumn("n_words", F.least("n_words", F.col("room") - within))
+              .where("n_words > 0").drop("room", "start"))
     return sizes.drop("source_no"), pieces
 
 
 def with_text(pieces: DataFrame, documents: DataFrame) -> DataFrame:
     """The pieces of a mix with the words that each holds, joined by one space."""
-    texts = documents.select("doc_id", words(F.col("text")).alias("words"))
-    piece = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int"))
-    return pieces.join(texts, "doc_id").withColumn("text", F.array_join(piece, " ")).drop("words")
+    about = [c for c in pieces.columns if c != "doc_id"]
+    taken = pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*about)).alias("pieces"))  # as many as the text has blocks
+    piece = lambda all_words, p: F.struct(*[p[c].alias(c) for c in about], F.array_join(
+        F.slice(all_words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), " ").alias("text"))
+    # the outer list, of one element, has each text split once
+    cut = F.transform(F.array(words(F.col("text"))), lambda all_words: F.transform("pieces", lambda p: piece(all_words, p)))
+    return documents.select("doc_id", "text").join(taken, "doc_id").select("doc_id", F.inline(cut[0]))
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:

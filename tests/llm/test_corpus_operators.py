@@ -110,11 +110,49 @@ def test_mix_meets_its_targets_and_repeats_nothing_too_often(documents, texts):
     for doc, (_, whole, target) in size.items():
         by_source.setdefault((whole, target), []).append(taken[doc])
     assert sum(t for _, t in by_source) == pytest.approx(sum(w for w, _ in by_source))
-    assert all(abs(sum(v) - target) <= 32 and target <= 3 * whole + 1e-6 for (whole, target), v in by_source.items())
+    assert all(sum(v) == round(target) and target <= 3 * whole + 1e-6 for (whole, target), v in by_source.items())
     again = mixing.mix(documents, block_words=16)[1]
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, pieces.collect()))
 
 
+def _shared_again(sizes: list[int], weights: list[float]) -> list[float]:
+    """Targets by sharing what sources above their limit can't take, until none is above it."""
+    targets, full = [0.0] * len(sizes), set()
+    while True:
+        left = sum(sizes) - sum(3 * sizes[i] for i in full)
+        rest = [i for i in range(len(sizes)) if i not in full]
+        for i in rest:
+            targets[i] = left * weights[i] / sum(weights[j] for j in rest)
+        above = {i for i in rest if targets[i] > 3 * sizes[i]}
+        if not above:
+            return targets
+        for i in above:
+            targets[i] = 3.0 * sizes[i]
+        full |= above
+
+
+@pytest.mark.parametrize("sizes", [[25, 50, 125], [125, 50, 25], [1, 1000, 1, 1, 7], [10], [5, 5, 5, 400, 5, 90]])
+def test_targets_equal_repeated_sharing_and_are_met(spark, sizes):
+    names = [f"s{i}" for i in range(len(sizes) - 1)] + [None]  # made-up sources, null last
+    documents = spark.createDataFrame([(i, " ".join(["w"] * n), name) for i, (n, name) in enumerate(zip(sizes, names, strict=True))], DOCUMENTS)
+    found, pieces = mixing.mix(documents, block_words=8)
+    expected = _shared_again(sizes, [(5.0, 2.0, 1.0)[i % 3] for i in range(len(sizes))])
+    assert [t for (t,) in (_rows(found, "doc_id", "target")[i] for i in range(len(sizes)))] == pytest.approx(expected)
+    taken = _rows(pieces.groupBy("doc_id").agg(F.sum("n_words").alias("n")), "doc_id", "n")
+    assert [taken.get(i, (0,))[0] for i in range(len(sizes))] == [int(t + 0.5) for t in expected]
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 330, 1024, 4096, 13650])
+def test_blocks_are_permuted_anew_in_every_lap(spark, n):
+    laps = spark.range(3).withColumnRenamed("id", "lap").crossJoin(spark.range(n)).withColumn("n", F.lit(n).cast("long"))
+    got = laps.select("lap", "id", mixing._permuted(F.col("id"), F.col("n"), F.xxhash64("lap")).alias("to")).orderBy("lap", "id").collect()
+    orders = [[r.to for r in got if r.lap == lap] for lap in range(3)]
+    assert all(sorted(o) == list(range(n)) for o in orders)
+    if n > 300:
+        assert len({tuple(o) for o in orders}) == 3
+        assert all(len({(b - a) % n for a, b in zip(o, o[1:])}) > n / 4 for o in orders)  # no fixed step
+
+
 def test_pieces_of_a_mix_hold_the_texts_words(documents, texts):
     _, pieces = mixing.mix(documents, block_words=16)
     for r in mixing.with_text(pieces, documents).collect():
@@ -137,6 +175,18 @@ def test_copies_of_a_page_keep_their_lines(spark):
     assert out == {i: ("same\ntext" if i < 10 else f"body {i}",) for i in range(30)}
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    # made-up pages: 3 of 20, and then a third of 90, are one text with another line changed in each
+    text = [f"line {i} of the copied text {'x' * i}" for i in range(12)]
+    for n, copies in ((20, 3), (90, 30)):
+        near = [[*text[:i % 12], f"changed {i}", *text[i % 12 + 1:]] for i in range(copies)]
+        rows = [(i, "\n".join(["Menu", *lines]), "a") for i, lines in enumerate(near)]
+        rows += [(i, f"Menu\nbody {i}\nmore {i}", "a") for i in range(copies, n)]
+        clash = spark.createDataFrame(rows, DOCUMENTS).withColumns({"n_lines": F.lit("clash"), "n_removed": F.lit(-1), "site_key": F.lit(1)})
+        out = _rows(line_dedup.remove_boilerplate(clash, "source"), "doc_id", "text", "n_removed")
+        assert all(out[i] == ("\n".join(lines), 1) for i, lines in enumerate(near)) and out[n - 1] == (f"body {n - 1}\nmore {n - 1}", 1)
+
+
 def test_small_sites_lose_their_menu(spark):
     rows = [(i, f"Menu\nbody {i}", "four pages" if i < 4 else "two pages") for i in range(6)]
     out = _rows(line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), "source"), "doc_id", "text")
