@@ -98,30 +98,36 @@ def _search(level: int, levels: list[int]):
                 lists = lambda values, counts: pa.ListArray.from_arrays(
                     pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values))
                 yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([part.column("doc_id"), pa.nulls(1, pa.int64())]), lists(place[shared], known),
+                    pa.concat_arrays([part.column("row"), pa.nulls(1, part.column("row").type)]), lists(place[shared], known),
                     lists(np.append(place[~shared], np.zeros(len(common), np.int32)), opened),
                     lists(np.append(windows[~shared], common).view(np.int64), opened),
-                ], names=["doc_id", "known", "open", "hashes"])
+                ], names=["row", "known", "open", "hashes"])
     return run
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """row, which is equal only for rows equal in id and text, with both."""
+    return documents.select(F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("row"), "doc_id", "text")
+
+
 def repeated_windows(documents: DataFrame, length: int = MIN_WORDS) -> DataFrame:
-    """Per document with repeats: doc_id and positions, where windows of length words begin that occur again.
+    """Per text with repeats: row (doc_id and a hash of the text) and positions, where windows of length words begin that occur again.
 
     Words stand between white space and count unchanged.  A repeat may lie in
     the same document and may overlap.  Null texts have no words.
     """
     levels = _levels(length)
-    texts = documents.select("doc_id", "text")
+    documents = _keyed(documents).select("row", "text")
+    texts = documents
     for level in range(len(levels)):
-        found = stored(texts.mapInArrow(_search(level, levels), "doc_id long, known array<int>, open array<int>, hashes array<long>"))
-        opened = found.select("doc_id", F.explode(F.arrays_zip("open", "hashes")).alias("w")).select("doc_id", "w.open", "w.hashes")
-        again = (opened.withColumn("times", F.expr("count(*) over (partition by hashes)")).where("times > 1 and doc_id is not null")
-                 .groupBy("doc_id").agg(F.collect_list("open").alias("again")))
+        found = stored(texts.mapInArrow(_search(level, levels), "row struct<id: long, text: long>, known array<int>, open array<int>, hashes array<long>"))
+        opened = found.select("row", F.explode(F.arrays_zip("open", "hashes")).alias("w")).select("row", "w.open", "w.hashes")
+        again = (opened.withColumn("times", F.expr("count(*) over (partition by hashes)")).where("times > 1 and row is not null")
+                 .groupBy("row").agg(F.collect_list("open").alias("again")))
         none = F.array().cast("array<int>")
-        repeats = stored(found.where("doc_id is not null").select("doc_id", "known").join(again, "doc_id", "left")
-                         .select("doc_id", F.concat("known", F.coalesce("again", none)).alias("positions")).where("size(positions) > 0"))
-        texts = documents.select("doc_id", "text").join(sized(repeats.select("doc_id")), "doc_id").join(repeats, "doc_id")
+        repeats = stored(found.where("row is not null").select("row", "known").join(again, "row", "left")
+                         .select("row", F.concat("known", F.coalesce("again", none)).alias("positions")).where("size(positions) > 0").dropDuplicates(["row"]))
+        texts = documents.join(sized(repeats.select("row")), "row").join(repeats, "row")
     return repeats
 
 
@@ -129,7 +135,8 @@ def remove_repeats(documents: DataFrame, length: int = MIN_WORDS) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and kept, the other words joined by one space.
 
     A word goes if any window of length words that covers it occurs again, the
-    first occurrence included.  Texts without words keep nothing.
+    first occurrence included.  Texts without words keep nothing.  Rows with one
+    id are documents of their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,10 +154,10 @@ def remove_repeats(documents: DataFrame, length: int = MIN_WORDS) -> DataFrame:
                      pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
     repeats = repeated_windows(documents, length)
-    ids = sized(repeats.select("doc_id"))
-    texts = documents.select("doc_id", "text")
-    whole = texts.join(ids, "doc_id", "left_anti").withColumn("positions", F.array().cast("array<int>"))
-    cut = texts.join(ids, "doc_id").join(repeats, "doc_id")
+    ids = sized(repeats.select("row"))
+    texts = _keyed(documents)
+    whole = texts.join(ids, "row", "left_anti").withColumn("positions", F.array().cast("array<int>"))
+    cut = texts.join(ids, "row").join(repeats, "row")
     return whole.unionByName(cut).mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string")
 
 

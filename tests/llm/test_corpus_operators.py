@@ -76,6 +76,13 @@ def test_repeated_passages_equal_counted_windows(documents, texts):
     assert _rows(substring_dedup.remove_repeats(documents), "doc_id", "n_words", "n_removed", "kept") == expected
 
 
+def test_rows_with_one_id_are_searched_apart(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")  # invented words
+    rows = [(1, f"{a} end", None), (1, "short", None), (1, f"{b} {c}", None), (2, f"start {a}", None), (3, c, None), (3, c, None), (None, "x", None)]
+    got = sorted(map(tuple, substring_dedup.remove_repeats(spark.createDataFrame(rows, DOCUMENTS)).collect()), key=repr)
+    assert got == sorted([(1, 61, 60, "end"), (1, 1, 0, "short"), (1, 120, 60, b), (2, 61, 60, "start"), (3, 60, 60, ""), (3, 60, 60, ""), (None, 1, 0, "x")], key=repr)
+
+
 def test_contamination_equals_window_search(spark, documents, texts):
     items = [(1, texts[20]), (2, "two WORDS"), (3, None), (4, "..."), (4, texts[7]), (5, texts[7])]
     plain = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(t or ""))
