@@ -1,6 +1,6 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  The page with the smallest id stands for
+Pages of one host share a template.  A page of median length stands for
 its host; every other page's tree is aligned with it by simple tree matching.
 Places whose text is the same on nearly all pages are template, and places whose
 text varies are slots.  The article is the <article> or <main> element with most
@@ -27,7 +27,7 @@ from retentia.llm.storage import sized, stored
 
 #: A place is template if its text is the same on this share of at least so many pages that differ otherwise.
 TEMPLATE_SHARE = 0.9
-TEMPLATE_PAGES = 10
+TEMPLATE_PAGES = 3
 #: Wrappers are sent to all executors up to this many hosts.
 BROADCAST_HOSTS = 20_000
 
@@ -48,8 +48,11 @@ _CONTAINERS = {"html", "body", "div", "section", "main", "article", "table", "tb
 #: Elements that a start tag ends if they are open.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
          "option": {"option"}, "body": {"head"}}
+#: Elements nested deeper become neighbours, as in browsers; the functions below go down a tree level by level.
+_MAX_DEPTH = 200
+#: A quote opens a value only after an equals sign.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:(?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>]))*+)>|[^<]+|<", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -99,6 +102,7 @@ def parse(page: str) -> Node:
     """The page's tree.  Missing end tags are filled in and stray ones ignored, as browsers do."""
     root = Node("html")
     open_nodes, at = [root], 0
+    too_deep: list[str] = []
     while at < len(page):
         m = _TOKEN.match(page, at)
         at = m.end()
@@ -109,6 +113,9 @@ def parse(page: str) -> Node:
             continue
         tag = tag.lower()
         if m[1]:
+            if tag in too_deep:
+                del too_deep[len(too_deep) - 1 - too_deep[::-1].index(tag):]
+                continue
             depth = next((i for i in range(len(open_nodes) - 1, 0, -1) if open_nodes[i].tag == tag), 0)
             if depth:
                 del open_nodes[depth:]
@@ -128,8 +135,10 @@ def parse(page: str) -> Node:
         if tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif tag not in _VOID:
+        elif tag not in _VOID and len(open_nodes) < _MAX_DEPTH:
             open_nodes.append(node)
+        elif tag not in _VOID:
+            too_deep.append(tag)
     _mark_wrappers(root)
     return root
 
@@ -162,6 +171,16 @@ class Place:
     nodes: list[Node]
     parts: list[Place]
     text: str = ""
+    shape: int = 0
+    size: int = 1
+
+    def __post_init__(self) -> None:
+        self.shape, self.size = _shape(self)
+
+
+def _shape(place: Place | Pattern) -> tuple[int, int]:
+    """A hash of the kinds of a place and all under it, for use in one process, and their number."""
+    return hash((place.kind, *(p.shape for p in place.parts))), 1 + sum(p.size for p in place.parts)
 
 
 def places(nodes: list[Node]) -> Place:
@@ -178,20 +197,57 @@ def places(nodes: list[Node]) -> Place:
     return Place(kind, nodes, [places(p) for p in parts], " ".join(filter(None, map(text_of, nodes))))
 
 
-def align(a, b) -> tuple[int, list[tuple]]:
-    """Simple tree matching: the most places of two trees that can be paired in order, and the pairs."""
-    if a.kind != b.kind:
-        return 0, []
-    rows = [[(0, [])] * (len(b.parts) + 1)]
-    for x in a.parts:
-        row = [(0, [])]
-        for j, y in enumerate(b.parts):
-            score, pairs = align(x, y)
-            through = (rows[-1][j][0] + score, [*rows[-1][j][1], *pairs]) if score else (0, [])
-            row.append(max(rows[-1][j + 1], row[j], through, key=lambda c: c[0]))
-        rows.append(row)
-    score, pairs = rows[-1][-1]
-    return score + 1, [(a, b), *pairs]
+def align(a: Place, b: Pattern) -> list[tuple[Place, Pattern]]:
+    """Simple tree matching: pairs of places, as many of the two trees as can be paired in order."""
+    tables: dict[tuple[int, int], tuple[int, list[list[int]]]] = {}
+
+    def score(x: Place, y: Pattern) -> int:
+        if x.kind != y.kind:
+            return 0
+        if x.shape == y.shape:
+            return x.size
+        key = id(x), id(y)
+        if key not in tables:
+            same = _same_ends(x.parts, y.parts)
+            left, right = (parts[same[0]:len(parts) - same[1]] for parts in (x.parts, y.parts))
+            rows = [[0] * (len(right) + 1)]
+            for p in left:
+                row = [0]
+                for j, q in enumerate(right):
+                    row.append(max(rows[-1][j + 1], row[j], rows[-1][j] + score(p, q)))
+                rows.append(row)
+            tables[key] = 1 + sum(p.size for p in x.parts[:same[0]] + x.parts[len(x.parts) - same[1]:]), rows
+        outside, rows = tables[key]
+        return outside + rows[-1][-1]
+
+    pairs, found = [], [(a, b)] if score(a, b) else []
+    while found:
+        x, y = found.pop()
+        pairs.append((x, y))
+        if x.shape == y.shape:
+            found += zip(x.parts, y.parts, strict=True)
+            continue
+        first, last = _same_ends(x.parts, y.parts)
+        found += [*zip(x.parts[:first], y.parts[:first], strict=True), *zip(x.parts[len(x.parts) - last:], y.parts[len(y.parts) - last:], strict=True)]
+        rows = tables[id(x), id(y)][1]
+        i, j = len(rows) - 1, len(rows[0]) - 1
+        while i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                found.append((x.parts[first + i], y.parts[first + j]))
+    return pairs
+
+
+def _same_ends(a: list[Place], b: list[Pattern]) -> tuple[int, int]:
+    """How many places of two lists have the same shape at the start, and of the others at the end."""
+    most = min(len(a), len(b))
+    first = next((i for i in range(most) if a[i].shape != b[i].shape), most)
+    last = next((i for i in range(most - first) if a[-1 - i].shape != b[-1 - i].shape), most - first)
+    return first, last
 
 
 @dataclass(slots=True)
@@ -202,6 +258,11 @@ class Pattern:
     number: int
     text: int
     parts: list[Pattern]
+    shape: int = 0
+    size: int = 1
+
+    def __post_init__(self) -> None:
+        self.shape, self.size = _shape(self)
 
 
 def _dump(place: Place, numbers: Iterator[int]) -> list:
@@ -236,7 +297,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             example = known.get(pattern) or known.setdefault(pattern, _load(json.loads(pattern)))
             tree = places([parse(page or "")])
             if hash_of(tree.text) != example.text:
-                rows += [(host, b.number, int(hash_of(a.text) == b.text), len(a.text)) for a, b in align(tree, example)[1]]
+                rows += [(host, b.number, int(hash_of(a.text) == b.text), len(a.text)) for a, b in align(tree, example)]
             if len(known) > 1000:
                 known.clear()
         columns = list(zip(*rows, strict=True)) or [[]] * 4
@@ -278,7 +339,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 known[key] = example, *_article(example, {s["place"]: (s["pages"], s["same"], s["chars"]) for s in seen or ()})
             example, article, constant = known[key]
             tree = places([parse(page or "")])
-            pairs = align(tree, example)[1]
+            pairs = align(tree, example)
             place = next((a for a, b in pairs if b.number == article), tree)
             template = frozenset(id(n) for a, b in pairs if b.number in constant and hash_of(a.text) == b.text for n in a.nodes)
             texts.append(" ".join(filter(None, (text_of(n, template) for n in place.nodes))))
@@ -295,7 +356,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     doesn't fit its host's template is read on its own.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    first = hosted.where("html is not null").groupBy("host").agg(F.min("page_id").alias("page_id"))
+    sizes = hosted.where("html is not null").select("host", "page_id", F.char_length("html").alias("chars"))
+    median = stored(sizes.groupBy("host").agg(F.percentile_approx("chars", 0.5).alias("chars")))
+    first = sizes.join(sized(median), ["host", "chars"]).groupBy("host").agg(F.min("page_id").alias("page_id"))
     examples = stored(hosted.join(sized(stored(first)), ["host", "page_id"]).mapInArrow(_examples, "host string, pattern string")
                       .groupBy("host").agg(F.min("pattern").alias("pattern")))
     compared = (hosted.where("html is not null").join(sized(examples, BROADCAST_HOSTS), "host").select("host", "pattern", "html")
