@@ -305,11 +305,15 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], names=["host", "place", "same", "chars"])
 
 
+def _holds_article(place: Pattern) -> bool:
+    return any(p.kind.split(".")[0] in ("article", "main") or _holds_article(p) for p in place.parts)
+
+
 def _article(pattern: Pattern, seen: dict[int, tuple[int, int, int]]) -> tuple[int, set[int]]:
     """The number of the place that holds the article, and those of template places.
 
     The way to an <article> or <main> leads through containers with most of the
-    varying text.  If it leads to none, the article is the whole page without its template.
+    varying text, or that hold one if no text is known to vary.  If it leads to none, the article is the whole page without its template.
     """
     constant = {k for k, (pages, same, _) in seen.items() if pages >= TEMPLATE_PAGES and same >= TEMPLATE_SHARE * pages}
     varying = lambda p: 0 if p.number in constant else seen.get(p.number, (0, 0, 0))[2]
@@ -317,7 +321,8 @@ def _article(pattern: Pattern, seen: dict[int, tuple[int, int, int]]) -> tuple[i
     while True:
         tag = place.kind.split(".")[0]
         named = [p for p in place.parts if p.kind.split(".")[0] in ("article", "main")]
-        inner = named or [p for p in place.parts if p.kind.split(".")[0] in _CONTAINERS and varying(p) > 0.8 * varying(place)]
+        inner = named or [p for p in place.parts if p.kind.split(".")[0] in _CONTAINERS
+                          and (varying(p) > 0.8 * varying(place) if varying(place) else _holds_article(p))]
         if tag == "article" or not inner or (len(named) > 1 and not any(map(varying, named))):
             return found.number, constant
         place = max(inner, key=varying)
