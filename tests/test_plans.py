@@ -16,8 +16,9 @@ def test_snapshot_pushes_filters_and_prunes_columns(spark, small):
     df = features.build_snapshot(spark, small)
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    assert "PushedFilters: [LessThan(event_time," in text
-    assert "LessThan(order_time," in text
+    assert "LessThan(order_time," in text and "LessThan(campaign_time," in text
+    # an event's first arrival is chosen before its time is cut, or a later copy with an earlier time would count
+    assert "IsNotNull(event_time)" in text and "LessThan(event_time," not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "channel" not in [ln for ln in text.splitlines() if "ReadSchema" in ln and "event_id" in ln][0]
 

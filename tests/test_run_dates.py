@@ -19,7 +19,7 @@ def test_text_that_reads_like_the_null_marker_survives_csv(spark):
 
 def test_daily_refresh_uses_its_date_for_features(spark, small):
     day = "2024-05-15"
-    few = models.ModelSettings(churn_trees=5, forest_trees=10, forest_depth=4)
+    few = models.ModelSettings(churn_trees=5, forest_trees=10)
     models.daily_refresh(spark, small, run_date=day, settings=few)
     stored = Workspace.for_source(spark, small).read(spark, "clean", "customer_snapshot")
     expected = features.build_snapshot(spark, small, as_of=day)
