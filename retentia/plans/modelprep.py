@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retentia.operators import cleaning, encoding, facts, metrics, ranking, reports, snapshot
 from retentia.operators.linear import normal_equations, solve_min_norm
+from retentia.operators.uplift import pseudo_outcome
 from retentia.plans.features import SNAPSHOT_DATE, read_inputs, build_snapshot
 from retentia.plans.reports import snapshot_encoder
 from retentia.sources.schemas import CATEGORICAL_FEATURES, UPLIFT_NUMERIC_FEATURES
@@ -96,18 +97,13 @@ def mean_arm_nuisances(frame: DataFrame) -> DataFrame:
     )
 
 
-def dr_pseudo(t, y, g0, g1, p):
-    """``g1 - g0 + t (y - g1) / p - (1 - t) (y - g0) / (1 - p)``."""
-    return g1 - g0 + t * (y - g1) / p - (F.lit(1) - t) * (y - g0) / (F.lit(1) - p)
-
-
 def pseudo_outcomes(frame: DataFrame) -> DataFrame:
     """Per user pseudo-outcome with constant nuisances; NULL when an arm is empty."""
     k = F.lit(1).alias("_k")
     nu = mean_arm_nuisances(frame).select("*", k)
     joined = frame.select("*", k).join(F.broadcast(nu), "_k")
     pseudo = F.when(F.col("g0").isNull() | F.col("g1").isNull(), F.lit(None).cast("double")).otherwise(
-        dr_pseudo(F.col("treatment"), F.col("retained"), F.col("g0"), F.col("g1"), F.col("p")))
+        pseudo_outcome(F.col("treatment"), F.col("retained"), F.col("g0"), F.col("g1"), F.col("p")))
     return joined.select("*", pseudo.cast("double").alias("pseudo")).drop("_k")
 
 
