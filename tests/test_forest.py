@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retentia.operators import forest
 from retentia.operators.forest import Forest
-from retentia.operators.trees import Binning
+from retentia.operators.trees import Binning, best_splits, grow, grow_pure
 
 
 def _rows(n: int, seed: int = 4) -> tuple[list[tuple], Binning]:
@@ -43,6 +43,31 @@ def test_trees_grow_until_leaves_are_pure_or_alike(square_root):
         assert len(set(y[inside])) == 1 or len({tuple(b) for b in bins[inside]}) == 1
 
 
+@pytest.mark.parametrize("square_root", [False, True])
+def test_sorting_rows_by_column_finds_the_splits_of_a_search_over_all_bins(square_root):
+    rows, binning = _rows(2000)
+    bins, y = np.array([r[3] for r in rows], np.int32), np.array([r[4] for r in rows])
+    weight = np.random.default_rng(5).integers(1, 4, 2000).astype(float)
+    f = Forest("y", 3, square_root)
+
+    def search(draw):
+        def find(keys, g, h):
+            nodes = int(keys[-1] // binning.width) + 1
+            everything = np.ones((nodes, binning.n_features), bool)
+            found = best_splits(keys, g, h, binning, draw(nodes) if draw else everything, 0.0, 1.0)
+            pure = (found["g"] == 0) | (found["g"] == -found["h"])
+            stuck = np.isneginf(found["gain"]) & ~pure
+            found = {k: np.where(stuck, v, found[k]) for k, v in best_splits(keys, g, h, binning, everything, 0.0, 1.0).items()}
+            return found | {"gain": np.where(pure, -np.inf, found["gain"])}
+        return find
+
+    expected = grow(bins, -weight * y, weight, binning, search(f.draw(binning.n_features, 0, 1)), None, -1e18)
+    got = grow_pure(bins, weight, y, binning, f.draw(binning.n_features, 0, 1))
+    for part in ("column", "cut", "missing_left", "left", "g", "h"):
+        assert getattr(got, part).tolist() == getattr(expected, part).tolist()
+    assert len(got.column) > 300
+
+
 def test_large_tables_are_dealt_by_node_with_the_same_result(spark):
     rows, binning = _rows(300)
     rows += [(1000 + i, i * 5_000_111_222_333 % 2**62, i % 2, [1, 3, 3, 0], float(i % 3 == 0)) for i in range(200)]  # alike, so never split
