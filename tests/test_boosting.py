@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from retentia.operators import boosting
 from retentia.operators.boosting import BoostingSettings
+from retentia.operators.trees import Binning, Tree, best_splits, chosen_sums, grow_by_level, occupied_bins
 
 
 def _customers(n: int, seed: int = 1, levels: int = 3) -> list[tuple]:
@@ -97,6 +98,38 @@ def test_passes_over_all_tasks_give_the_trees_of_one_task(spark, monkeypatch):
     assert len(one.trees[0].column) > 7
 
 
+def test_only_one_of_two_siblings_is_summed():
+    rng = np.random.default_rng(3)
+    binning = Binning((4,), (np.arange(20.0), np.arange(6.0)))
+    bins = np.stack([rng.integers(0, size, 3000) for size in binning.sizes], axis=1)
+    g, h = np.round(rng.normal(size=3000) + (bins[:, 1] > 9) - (bins[:, 2] == 3), 2) * 2.0**10 // 1, np.ones(3000)
+    find = lambda *sums: best_splits(*sums, binning, np.ones(binning.n_features, bool), 1.0, 1.0)
+    summed = []
+
+    def sums(tree, nodes):
+        at = tree.leaves(bins, binning)
+        summed.append(np.isin(at, nodes).sum())
+        return chosen_sums(nodes, at, tree, bins.T, g, h, binning)
+
+    tree, level = grow_by_level(sums, binning, find, 5, 1e-6), Tree()
+    for _ in range(5):  # the same tree from the sums of every node
+        at = level.leaves(bins, binning)
+        use = at >= level.open
+        assert level.split(find(*occupied_bins(bins[use], at[use], g[use], h[use], binning)), 1e-6)
+    for part in ("column", "cut", "missing_left", "left", "g", "h"):
+        assert getattr(tree, part).tolist() == getattr(level, part).tolist()
+    assert summed[0] == 3000 and len(summed) == 5 and max(summed[1:]) <= 1500
+
+
+def test_sums_are_added_up_by_tasks_if_they_are_many(spark, monkeypatch):
+    df = spark.createDataFrame(_customers(300, 6), SCHEMA).repartition(5)
+    settings = BoostingSettings(trees=2, depth=3, rate=0.5)
+    collected = boosting.fit(df, "is_churn", ["plan"], ["idle", "visits"], settings=settings, one_task_bins=0)
+    monkeypatch.setattr(boosting, "COLLECTED_BINS", 0)
+    reduced = boosting.fit(df, "is_churn", ["plan"], ["idle", "visits"], settings=settings, one_task_bins=0)
+    assert [t.g.tolist() for t in collected.trees] == [t.g.tolist() for t in reduced.trees]
+
+
 def test_many_levels_train_and_score(spark):
     n = 120_000  # most levels have one row, one has a third of all and decides the label
     df = spark.range(n).select(
