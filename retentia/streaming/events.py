@@ -80,6 +80,8 @@ def read_merged_events(spark: SparkSession, target: str) -> DataFrame:
 class Rollup:
     """Measures per key over the events that are usable; each combines over batches by a sum or a maximum."""
 
+    #: The payload columns that keys and measures read; no others are kept.
+    columns: tuple[str, ...]
     usable: Column
     keys: list[Column]
     measures: dict[str, tuple[Column, Callable[[str], Column]]]
@@ -95,26 +97,28 @@ class Rollup:
 def user_day_facts() -> Rollup:
     """Per (user, day): the six type counts and summed engagement."""
     counts = {name: (F.count_if(F.col("event_type") == t), F.sum) for t, name in zip(EVENT_TYPES, EVENT_COUNT_COLUMNS, strict=True)}
-    return Rollup(F.col("user_id").isNotNull() & F.col("event_time").isNotNull(), [F.col("user_id"), F.to_date("event_time").alias("day")],
+    return Rollup(("user_id", "event_time", "event_type", "event_value"), F.col("user_id").isNotNull() & F.col("event_time").isNotNull(),
+                  [F.col("user_id"), F.to_date("event_time").alias("day")],
                   counts | {"engagement_score": (F.sum("event_value"), F.sum)})
 
 
 def last_seen() -> Rollup:
     """Per user: latest event time, whatever the arrival order, and number of distinct events."""
-    return Rollup(F.col("user_id").isNotNull() & F.col("event_time").isNotNull(), [F.col("user_id")],
+    return Rollup(("user_id", "event_time"), F.col("user_id").isNotNull() & F.col("event_time").isNotNull(), [F.col("user_id")],
                   {"last_event_time": (F.max("event_time"), F.max), "events": (F.count("*"), F.sum)})
 
 
 def hourly_type_counts() -> Rollup:
     """Distinct events per one-hour tumbling window of ``event_time`` and stored event type."""
     hour = F.window("event_time", "1 hour").start.alias("window_start")
-    return Rollup(F.col("event_time").isNotNull(), [hour, F.col("event_type")], {"events": (F.count("*"), F.sum)})
+    return Rollup(("event_time", "event_type"), F.col("event_time").isNotNull(), [hour, F.col("event_type")], {"events": (F.count("*"), F.sum)})
 
 
 def keep_rollup(stream: DataFrame, rollup: Rollup, table: str, checkpoint: str, available_now: bool = True,
                 redelivery: str | None = None) -> StreamingQuery:
     """Keep a rollup current at ``table``: each batch adds the measures of its new events."""
-    return merge_new_events(stream.where(rollup.usable), f"{table}/events", checkpoint, available_now, redelivery,
+    needed = stream.where(rollup.usable).select("event_id", *rollup.columns, "ingested_at")
+    return merge_new_events(needed, f"{table}/events", checkpoint, available_now, redelivery,
                             lambda new, batch_id: _write_batch(rollup.of(new), f"{table}/parts", batch_id))
 
 

@@ -37,6 +37,17 @@ def test_copies_count_once_and_late_events_count(spark):
     assert row.events == 44 and row.last_event_time == start + dt.timedelta(days=21)
 
 
+def test_rollups_keep_only_the_columns_they_read(spark):
+    base, time = tempfile.mkdtemp(prefix="run-"), dt.datetime(2024, 3, 1)
+    spark.createDataFrame([_event(1, 1, time, time), _event(2, 1, time, time)], USER_EVENTS).write.parquet(f"{base}/landing")
+    for name, rollup, read in (("days", stream_events.user_day_facts(), {"user_id", "event_time", "event_type", "event_value"}),
+                               ("users", stream_events.last_seen(), {"user_id", "event_time"}),
+                               ("hours", stream_events.hourly_type_counts(), {"event_time", "event_type"})):
+        stream_events.keep_rollup(stream_events.event_stream(spark, f"{base}/landing"), rollup, f"{base}/{name}", f"{base}/{name}-checkpoint").awaitTermination()
+        assert {*spark.read.parquet(f"{base}/{name}/events").columns} == read | {"event_id", "ingested_at", "batch_id"}
+        assert stream_events.read_rollup(spark, rollup, f"{base}/{name}").count() == 1
+
+
 def test_scoring_without_a_model_raises(spark):
     with pytest.raises(FileNotFoundError):
         models.nightly_scoring(spark, tempfile.mkdtemp(prefix="run-"))
