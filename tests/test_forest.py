@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retentia.operators import forest
 from retentia.operators.forest import Forest
-from retentia.operators.trees import Binning, best_splits, grow, grow_pure
+from retentia.operators.trees import ONES, Binning, _useful_cuts, best_splits, grow, grow_pure
 
 
 def _rows(n: int, seed: int = 4) -> tuple[list[tuple], Binning]:
@@ -68,6 +68,26 @@ def test_sorting_rows_by_column_finds_the_splits_of_a_search_over_all_bins(squar
     assert len(got.column) > 300
 
 
+def test_cuts_between_bins_of_the_same_outcome_are_left_out():
+    # two nodes; sums of weight and of ones: 0 0 mixed 1 1 missing, then 1 1
+    node = np.array([0, 0, 0, 0, 0, 0, 1, 1])
+    own = np.array([2, 1, 3, 1, 2, 1, 1, 1]) + ONES * np.array([0, 0, 1, 1, 2, 0, 1, 1])
+    assert _useful_cuts(node, np.arange(8) == 5, own).tolist() == [1, 2, 4, 7]
+
+
+def test_a_task_gets_rows_of_several_batches_and_folds(spark):
+    rows, binning = _rows(600)
+    rows = [(*r[:2], r[0] % 3, *r[3:]) for r in rows]
+    f, bins, keys, y = Forest("y", 7), *(np.array([r[i] for r in rows]) for i in (3, 1, 4))
+    expected, fold = np.zeros(600), np.arange(600) % 3
+    for held in range(3):
+        for t in range(7):
+            tree = forest._grown(f, binning, held, t, bins[fold != held], keys[fold != held], y[fold != held])
+            expected[fold == held] += forest._predicted(tree, bins[fold == held].astype(np.int32), binning) / 7
+    got = {r.id: r.p0 for r in forest.out_of_fold(spark.createDataFrame(rows, SCHEMA).repartition(5), f, binning, 3).collect()}
+    assert [got[i] for i in range(600)] == pytest.approx(expected.tolist(), abs=1e-12)
+
+
 def test_large_tables_are_dealt_by_node_with_the_same_result(spark):
     rows, binning = _rows(300)
     rows += [(1000 + i, i * 5_000_111_222_333 % 2**62, i % 2, [1, 3, 3, 0], float(i % 3 == 0)) for i in range(200)]  # alike, so never split
