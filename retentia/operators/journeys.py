@@ -30,14 +30,18 @@ def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataF
     Events in one slot as long as the gap always belong together, so slots are
     aggregated first; a user then has at most one row per slot to put in order.
     """
-    slots = located_events(events).groupBy("user_id", F.window("event_time", f"{gap_minutes} minutes").start.alias("slot")).agg(
+    placed = located_events(events.select("event_id", "user_id", "event_time", "ingested_at"))
+    slots = placed.groupBy("user_id", F.window("event_time", f"{gap_minutes} minutes").start.alias("slot")).agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("events"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    before = F.lag("last").over(in_order)
-    begins = before.isNull() | (F.col("first") >= before + F.expr(f"INTERVAL {gap_minutes} MINUTES"))
-    numbered = slots.withColumn("begins", begins.cast("int")).withColumn("session", F.sum("begins").over(in_order))
-    found = numbered.groupBy("user_id", "session").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events"))
+    apart = lambda earlier, later: later >= earlier + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    before, after = F.lag("last").over(in_order), F.lead("first").over(in_order)
+    # of each session only its first and last slots are kept, so it needs no table of sessions to be summed up
+    edges = slots.withColumns({"begins": before.isNull() | apart(before, F.col("first")), "ends": after.isNull() | apart(F.col("last"), after),
+                               "so_far": F.sum("events").over(in_order)}).where("begins or ends")
+    at_end = lambda name: F.when(F.col("ends"), F.col(name)).otherwise(F.lead(name).over(in_order))
+    found = edges.withColumns({"session_end": at_end("last"), "up_to": at_end("so_far")}).where("begins").select(
+        "user_id", F.col("first").alias("session_start"), "session_end", (F.col("up_to") - F.col("so_far") + F.col("events")).alias("events"))
     return found.select("user_id", "session_start", "session_end", "events",
                         (F.timestamp_diff("MICROSECOND", "session_start", "session_end") / 1e6).alias("duration_seconds"))
 
