@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from retentia.operators import boosting
+from retentia.operators import boosting, trees
 from retentia.operators.boosting import BoostingSettings
 from retentia.operators.trees import Binning, Tree, best_splits, chosen_sums, grow_by_level, occupied_bins
 
@@ -152,3 +152,33 @@ def test_saved_models_score_alike_and_odd_rows_are_scored(spark):
     assert first == again and len(first) == 202 and all(0 < p < 1 for p in first.values())
     alone = boosting.fit(df.limit(0), "is_churn", ["plan"], ["idle", "visits"])
     assert {r.probability for r in boosting.predict(alone, df).collect()} == {0.5}
+
+
+def test_columns_counted_together_give_the_sums_of_each():
+    rng = np.random.default_rng(5)
+    binning = Binning((3, 40), tuple(np.arange(n, dtype=float) for n in (200, 7, 0, 90, 5000)))
+    bins = np.stack([rng.integers(0, size, 30_000) for size in binning.sizes], axis=1)
+    node, g, h = rng.integers(0, 3, len(bins)), rng.integers(-50, 50, len(bins)) / 4, rng.integers(1, 9, len(bins)) / 4
+    groups = trees.counted_together(binning.sizes.tolist(), 4096)
+    assert sorted(c for group in groups for c in group) == list(range(len(binning.sizes))) and len(groups) < len(binning.sizes)
+    keys = (node * binning.width)[:, None] + binning.starts + bins
+    expected = [np.bincount(keys.ravel(), np.repeat(x, bins.shape[1]), 3 * binning.width) for x in (g, h)]
+    for kind in (np.int32, np.uint16):
+        found = trees.occupied_bins(bins.astype(kind), node, g, h, binning)
+        assert np.array_equal(found[0], np.flatnonzero(expected[1]))
+        assert all(np.array_equal(x, total[found[0]]) for x, total in zip(found[1:], expected, strict=True))
+
+
+def test_a_table_leads_rows_to_the_same_leaves(monkeypatch):
+    rng = np.random.default_rng(6)
+    binning = Binning((3, 20), (np.arange(30.0), np.arange(255.0)))
+    bins = np.stack([rng.integers(0, size, 40_000) for size in binning.sizes], axis=1).astype(np.uint16)
+    g = np.where((bins[:, 1] == 4) | (bins[:, 3] > 100), 1.0, -1.0) + rng.integers(-2, 3, len(bins))
+    find = lambda *sums: trees.best_splits(*sums, binning, np.ones(binning.n_features, bool), 1.0, 1.0)
+    tree = trees.grow(bins, g, np.ones(len(g)), binning, find, 5, 1e-6)
+    by_table = [tree.leaves(x, binning) for x in (bins, np.asfortranarray(bins))]
+    monkeypatch.setattr(trees, "TABLE_NODES", 0)
+    assert len(np.unique(by_table[0])) > 16
+    assert all(np.array_equal(x, tree.leaves(bins, binning)) for x in by_table)
+    again = trees.grow(bins, g, np.ones(len(g)), binning, find, 5, 1e-6)
+    assert all(np.array_equal(getattr(tree, c), getattr(again, c)) for c in ("column", "cut", "missing_left", "left", "g", "h"))
