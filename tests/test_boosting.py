@@ -182,3 +182,14 @@ def test_a_table_leads_rows_to_the_same_leaves(monkeypatch):
     assert all(np.array_equal(x, tree.leaves(bins, binning)) for x in by_table)
     again = trees.grow(bins, g, np.ones(len(g)), binning, find, 5, 1e-6)
     assert all(np.array_equal(getattr(tree, c), getattr(again, c)) for c in ("column", "cut", "missing_left", "left", "g", "h"))
+
+
+def test_cached_rows_are_not_packed_again_for_each_pass(spark):
+    binning = Binning((2,), (np.arange(4.0),))
+    rows = spark.range(200).selectExpr("xxhash64(id) as key", "cast(id % 2 as double) as label", "array(cast(id % 3 as int), cast(id % 5 as int)) as bins")
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    trees_found = boosting._distributed(boosting.BoostedTrees(None, binning, 0.0, BoostingSettings(trees=2), []), rows, 200)
+    next(trees_found)
+    cached = {k: rdd.getStorageLevel() for k, rdd in spark.sparkContext._jsc.getPersistentRDDs().items() if k not in before}
+    assert cached and all(level.deserialized() and level.useDisk() for level in cached.values())
+    assert len(list(trees_found)) == 1
